@@ -20,7 +20,9 @@ HEAT_WEIGHTS = {"units": 0.3, "orders": 0.4, "duration": 0.1, "price": 0.2}
 # Notebook heat weights: rows ("views"), units and revenue.
 REVENUE_HEAT_WEIGHTS = {"views": 0.2, "units": 0.5, "revenue": 0.3}
 
-HEAT_ORDER = [F.col("heat").desc_nulls_last(), F.col("product_id").asc()]
+def heat_order() -> list:
+    """Heat descending, null heat last, ties to the lower product id."""
+    return [F.col("heat").desc_nulls_last(), F.col("product_id").asc()]
 
 
 def product_heat_scores(wide: DataFrame, weights: dict | None = None) -> DataFrame:
@@ -40,14 +42,14 @@ def product_heat_scores(wide: DataFrame, weights: dict | None = None) -> DataFra
 
 def product_heat(wide: DataFrame) -> DataFrame:
     """Every ordered product ranked by heat, null heat last, ties to the lower id."""
-    ranked = global_rank(product_heat_scores(wide), HEAT_ORDER)
+    ranked = global_rank(product_heat_scores(wide), heat_order())
     return ranked.select("product_id", "units", "orders", "avg_price", "avg_duration",
                          "heat", "rank")
 
 
 def product_heat_top(wide: DataFrame, n: int = 10) -> DataFrame:
     """The n hottest products (a bounded top-n, no full ranking)."""
-    return top_k(product_heat_scores(wide), n, HEAT_ORDER).select(
+    return top_k(product_heat_scores(wide), n, heat_order()).select(
         "rank", "product_id", "units", "orders", "avg_price", "avg_duration", "heat")
 
 
