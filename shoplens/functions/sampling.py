@@ -35,23 +35,20 @@ def hash_rank_flag(df: DataFrame, fraction: float, seed: int, key: str,
         "_before", F.sum("_cnt").over(Window.orderBy("_bucket")) - F.col("_cnt"))
     total = counts.agg(F.sum("_cnt").alias("_n")).select(_size(F.col("_n"), fraction, rounding)
                                                          .alias("_m"))
+    inside = (F.col("_before") < F.col("_m")) & (F.col("_m") <= F.col("_before") + F.col("_cnt"))
+    # Exactly one row: the prefix holding the cut-off and how many of its rows to
+    # take; both null for an empty sample.
     cut = (running.crossJoin(F.broadcast(total))
-           .where((F.col("_before") < F.col("_m")) & (F.col("_m") <= F.col("_before") + F.col("_cnt")))
-           .select(F.col("_bucket").alias("_cut_bucket"), (F.col("_m") - F.col("_before"))
-                   .alias("_take")))
-    cut = F.broadcast(cut)
-    with_cut = tagged.crossJoin(cut)
+           .agg(F.min(F.when(inside, F.col("_bucket"))).alias("_cut_bucket"),
+                F.min(F.when(inside, F.col("_m") - F.col("_before"))).alias("_take")))
+    with_cut = tagged.crossJoin(F.broadcast(cut))
     w = Window.partitionBy("_bucket").orderBy("_h", key)
     boundary = (with_cut.where(F.col("_bucket") == F.col("_cut_bucket"))
                 .withColumn("_r", F.row_number().over(w))
                 .withColumn(flag, F.col("_r") <= F.col("_take")).drop("_r"))
-    others = (with_cut.where(F.col("_bucket") != F.col("_cut_bucket"))
-              .withColumn(flag, F.col("_bucket") < F.col("_cut_bucket")))
-    flagged = boundary.unionByName(others).drop("_cut_bucket", "_take")
-    # A sample of size 0 has no cut bucket: then every row is out.
-    no_cut = tagged.join(F.broadcast(total), how="cross").where(F.col("_m") == 0) \
-                   .drop("_m").withColumn(flag, F.lit(False))
-    return flagged.unionByName(no_cut).drop("_h", "_bucket")
+    others = (with_cut.where(~F.coalesce(F.col("_bucket") == F.col("_cut_bucket"), F.lit(False)))
+              .withColumn(flag, F.coalesce(F.col("_bucket") < F.col("_cut_bucket"), F.lit(False))))
+    return boundary.unionByName(others).drop("_cut_bucket", "_take", "_h", "_bucket")
 
 
 def exact_sample(df: DataFrame, fraction: float, seed: int, key: str) -> DataFrame:
