@@ -119,11 +119,13 @@ def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
     })
     # Brackets are few (groups x probs): broadcasting them is bounded by the caller's shape.
     b = F.broadcast(brackets.select("_g", "_q", "_lo", "_hi"))
-    below = (vals.join(b, "_g").where(F.col("_v") < F.col("_lo"))
-                 .groupBy("_g", "_q").agg(F.count(F.lit(1)).alias("_below")))
-    inside = (vals.join(b, "_g")
-                  .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                  .groupBy("_g", "_q", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    # One pass: values below the bracket are counted in a null-value group,
+    # values inside per distinct value, values above are dropped.
+    counted = (vals.join(b, "_g").where(F.col("_v") <= F.col("_hi"))
+               .groupBy("_g", "_q", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    below = counted.where(F.col("_v").isNull()).select("_g", "_q", F.col("_c").alias("_below"))
+    inside = counted.where(F.col("_v").isNotNull())
     w = Window.partitionBy("_g", "_q").orderBy("_v")
     located = (inside.join(brackets.select("_g", "_q", "_r0", "_r1", "_h"), ["_g", "_q"])
                      .join(below, ["_g", "_q"], "left")

@@ -147,7 +147,7 @@ def distinct_counts_approx(purchases: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def describe_numeric(wide: DataFrame, columns: Sequence[str] | None = None,
-                     exact: bool = True, accuracy: int = 100000) -> DataFrame:
+                     exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column.
 
     The columns are unpivoted to (column_name, value) inside each task; moments
