@@ -184,3 +184,29 @@ def describe_numeric(wide: DataFrame, columns: Sequence[str] | None = None,
                 .orderBy("_pos"))
     return out.select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                       "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+def category_monthly_sales(wide: DataFrame) -> DataFrame:
+    """Orders, units and revenue per category path and order month.
+
+    Rows without a category path or order month are left out.
+    """
+    return (wide.where(F.col("category_path").isNotNull() & F.col("order_month").isNotNull())
+            .groupBy("category_path", "order_month")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("quantity").cast("bigint").alias("units"),
+                 F.sum("total_amount").alias("revenue")))
+
+
+def repeat_buyers(purchases: DataFrame) -> DataFrame:
+    """Per product: buyers, buyers with two or more orders, and their share.
+
+    Orders are first counted per (product, buyer), a map-side pre-aggregated
+    step, so a best seller never sends its order rows to one task.
+    """
+    per_pair = (purchases.groupBy("product_id", "user_id")
+                .agg(F.count(F.lit(1)).alias("_orders")))
+    return (per_pair.groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count(F.when(F.col("_orders") >= 2, 1)).alias("repeat_buyers"))
+            .withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers")))

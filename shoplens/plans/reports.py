@@ -82,5 +82,16 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  with_position=False))
 
 
+def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue per category path and month of the wide table."""
+    return rep.category_monthly_sales(order_wide_table(spark, data_dir))
+
+
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product over clean orders: buyers, repeat buyers and the repeat share."""
+    from shoplens.plans.base import clean_table
+    return rep.repeat_buyers(clean_table(spark, data_dir, "purchases"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            ("DataFrame", "SparkSession", "rep", "order_wide_table", "raw_table", "read_table")]

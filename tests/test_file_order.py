@@ -185,3 +185,31 @@ def test_cleaning_audit_laws(spark, sf0001, tmp_path):
         layer = layer.withColumns({"_src_file": F.lit("x"),
                                    "_src_row": F.monotonically_increasing_id()})
         assert rule(layer).count() == layer.count()
+
+
+def test_category_monthly_sales(spark, sf001):
+    w = brute.wide(sf001)
+    w = w[w["category_path"].notna() & w["order_month"].notna()]
+    exp = w.groupby(["category_path", "order_month"]).agg(
+        orders=("order_id", "size"), units=("quantity", "sum"),
+        revenue=("total_amount", "sum")).reset_index()
+    got = {(r.category_path, r.order_month): r for r in
+           reports.category_monthly_sales(spark, sf001).collect()}
+    assert len(got) == len(exp)
+    for r in exp.itertuples(index=False):
+        g = got[(r.category_path, int(r.order_month))]
+        assert (g.orders, g.units) == (r.orders, r.units)
+        assert math.isclose(g.revenue, r.revenue, rel_tol=1e-9)
+
+
+def test_repeat_buyers(spark, sf001):
+    o = brute.clean_purchases(brute.raw(sf001, "purchases"))
+    per = o.groupby(["product_id", "user_id"]).size().reset_index(name="n")
+    exp = per.groupby("product_id").agg(buyers=("n", "size"),
+                                        repeat=("n", lambda s: int((s >= 2).sum())))
+    got = {r.product_id: r for r in reports.repeat_buyers(spark, sf001).collect()}
+    assert set(got) == set(int(p) for p in exp.index)
+    for pid, r in exp.iterrows():
+        g = got[int(pid)]
+        assert (g.buyers, g.repeat_buyers) == (r["buyers"], r["repeat"])
+        assert math.isclose(g.repeat_rate, r["repeat"] / r["buyers"])
