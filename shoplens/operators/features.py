@@ -5,12 +5,12 @@ with time parts, the buyer's profile, the product's listing and the pair's
 browse statistics. ``wide_table_events`` is the notebook grain: one row per
 purchase and matching browse.
 
-The facts stay on the left of every join. A hot product or buyer therefore
-lands in the skewed side, which adaptive execution splits at run time
-(``spark.sql.adaptive.skewJoin.enabled``); dimension rows are one per key after
-cleaning, so a split partition only replicates a small slice of them. Browse
-statistics are aggregated before the join (map-side partial aggregation), so
-the hot product's tenth of all views never crosses the network row by row.
+The facts stay on the left of every join. Buyer and product joins are
+salted for hot keys (:mod:`shoplens.operators.skew`): a best seller's or a
+busy account's orders spread over many tasks, and only that key's single
+dimension row is copied. Browse statistics are aggregated before the join
+(map-side partial aggregation), so the hot product's tenth of all views never
+crosses the network row by row.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.timefeatures import add_time_parts
+from shoplens.operators.skew import hot_keys, salted_left_join
 
 WIDE_COLUMNS = [
     "order_id", "user_id", "product_id", "quantity", "total_amount", "status",
@@ -28,6 +29,12 @@ WIDE_COLUMNS = [
 ]
 
 
+def hot_order_keys(orders: DataFrame, hot_share: float = 0.001) -> DataFrame:
+    """Hot buyers and products of the orders, found in one pass and reused by both joins."""
+    n = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return hot_keys(orders, ["user_id", "product_id"], hot_share, n)
+
+
 def browse_stats(clean_browses: DataFrame) -> DataFrame:
     """Browse count and mean dwell time per (user_id, product_id); time is ignored."""
     return (clean_browses.groupBy("user_id", "product_id")
@@ -36,8 +43,12 @@ def browse_stats(clean_browses: DataFrame) -> DataFrame:
 
 
 def wide_table(purchases: DataFrame, users: DataFrame, products: DataFrame,
-               browses: DataFrame) -> DataFrame:
-    """Order-grain wide table from clean tables; row count = clean purchases."""
+               browses: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Order-grain wide table from clean tables; row count = clean purchases.
+
+    ``hot`` (from :func:`hot_order_keys`) may come from a cheaper source than
+    the clean orders, such as the raw purchase scan: it only sizes the salting.
+    """
     orders = add_time_parts(
         purchases.select(F.col("id").alias("order_id"), "user_id", "product_id",
                          "quantity", "total_amount", "status", "created_at"),
@@ -49,11 +60,11 @@ def wide_table(purchases: DataFrame, users: DataFrame, products: DataFrame,
                                   F.col("tags").alias("tags_prod"))
     stats = browse_stats(browses).withColumnsRenamed(
         {"user_id": "_bs_user", "product_id": "_bs_product"})
-    wide = (orders
-            .join(user_dim, orders["user_id"] == user_dim["_user_key"], "left")
-            .join(product_dim, orders["product_id"] == product_dim["_product_key"], "left")
-            .join(stats, (orders["user_id"] == stats["_bs_user"])
-                  & (orders["product_id"] == stats["_bs_product"]), "left"))
+    hot = hot if hot is not None else hot_order_keys(orders)
+    wide = salted_left_join(orders, user_dim, "user_id", "_user_key", "order_id", hot)
+    wide = salted_left_join(wide, product_dim, "product_id", "_product_key", "order_id", hot)
+    wide = wide.join(stats, (F.col("user_id") == F.col("_bs_user"))
+                     & (F.col("product_id") == F.col("_bs_product")), "left")
     return wide.select(*WIDE_COLUMNS)
 
 
@@ -66,7 +77,8 @@ EVENTS_COLUMNS = [
 
 
 def wide_table_events(purchases: DataFrame, users: DataFrame, products: DataFrame,
-                      browses: DataFrame, with_ids: bool = False) -> DataFrame:
+                      browses: DataFrame, with_ids: bool = False,
+                      hot: DataFrame | None = None) -> DataFrame:
     """Notebook grain: one row per purchase row and matching browse.
 
     A purchase without a matching browse gives one row with null browse
@@ -92,10 +104,10 @@ def wide_table_events(purchases: DataFrame, users: DataFrame, products: DataFram
                        F.col("product_id").alias("_b_product"), "duration",
                        F.col("created_at").alias("browse_time")),
         "browse_time", "browse", ("hour",))
-    wide = (orders
-            .join(user_dim, orders["user_id"] == user_dim["_user_key"], "left")
-            .join(product_dim, orders["product_id"] == product_dim["_product_key"], "left")
-            .join(events, (orders["user_id"] == events["_b_user"])
-                  & (orders["product_id"] == events["_b_product"]), "left"))
+    hot = hot if hot is not None else hot_order_keys(orders)
+    wide = salted_left_join(orders, user_dim, "user_id", "_user_key", "order_id", hot)
+    wide = salted_left_join(wide, product_dim, "product_id", "_product_key", "order_id", hot)
+    wide = wide.join(events, (F.col("user_id") == F.col("_b_user"))
+                     & (F.col("product_id") == F.col("_b_product")), "left")
     cols = (["order_id", "browse_id"] if with_ids else []) + EVENTS_COLUMNS
     return wide.select(*cols)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.cleaning import GUIDE_RULES, NOTEBOOK_RULES, PACKAGE_RULES
-from shoplens.operators.features import wide_table, wide_table_events
+from shoplens.operators.features import hot_order_keys, wide_table, wide_table_events
 from shoplens.session import apply_job_settings
 from shoplens.sources.tables import SHOP_TABLES, drop_position, read_table
 
@@ -28,10 +28,17 @@ def clean_tables(spark: SparkSession, data_dir: str, rules: str = "package") ->
     return {name: clean_table(spark, data_dir, name, rules) for name in SHOP_TABLES}
 
 
+def hot_purchase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot buyers and products counted on the raw purchase scan (two columns)."""
+    raw = read_table(spark, data_dir, "purchases", with_position=False)
+    return hot_order_keys(raw.select("user_id", "product_id"))
+
+
 def order_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-grain wide table built lazily from the raw tables."""
     t = clean_tables(spark, data_dir, "package")
-    return wide_table(t["purchases"], t["users"], t["products"], t["browses"])
+    return wide_table(t["purchases"], t["users"], t["products"], t["browses"],
+                      hot_purchase_keys(spark, data_dir))
 
 
 def events_wide_table(spark: SparkSession, data_dir: str, rules: str = "notebook",
@@ -39,4 +46,4 @@ def events_wide_table(spark: SparkSession, data_dir: str, rules: str = "notebook
     """The order-by-matching-browse wide table under notebook or guide rules."""
     t = clean_tables(spark, data_dir, rules)
     return wide_table_events(t["purchases"], t["users"], t["products"], t["browses"],
-                             with_ids=with_ids)
+                             with_ids=with_ids, hot=hot_purchase_keys(spark, data_dir))

@@ -306,3 +306,21 @@ def test_top_k_per_group_keeps_k(spark):
     assert sorted((r.g, r["rank"], r.id) for r in out) == sorted(
         (g, i + 1, v) for g in range(3)
         for i, v in enumerate(sorted([x for x in range(1000) if x % 3 == g], reverse=True)[:3]))
+
+
+def test_salted_join_equals_plain_join(spark):
+    from shoplens.operators.skew import hot_keys, salted_left_join
+    # One key holds a third of the fact rows; some keys have no dimension row.
+    fact = spark.range(3000).select(F.col("id").alias("order_id"),
+                                    F.when(F.col("id") % 3 == 0, F.lit(7))
+                                    .otherwise(F.col("id") % 50).alias("pid"))
+    fact = fact.union(spark.createDataFrame([(99999, None)], "order_id bigint, pid bigint"))
+    dim = spark.range(45).select(F.col("id").alias("_k"), (F.col("id") * 10).alias("v"))
+    hot = {r._hot_key: r._salts for r in hot_keys(fact, ["pid"], 0.05, 8).collect()}
+    assert 7 in hot and hot[7] >= 2
+    got = sorted(tuple(r) for r in salted_left_join(fact, dim, "pid", "_k", "order_id",
+                                                    hot_share=0.05, partitions=8, force=True)
+                 .select("order_id", "pid", "v").collect())
+    exp = sorted(tuple(r) for r in fact.join(dim, F.col("pid") == F.col("_k"), "left")
+                 .select("order_id", "pid", "v").collect())
+    assert got == exp
