@@ -152,7 +152,7 @@ def cleaning_job(spark: SparkSession, data_dir: str, clean_root: str | None = No
     recomputes the cleaning.
     """
     apply_job_settings(spark)
-    clean_root = clean_root or layer_path(spark, "clean")
+    clean_root = clean_root or layer_path(spark, "clean", data_dir=data_dir)
     paths = write_clean_layer(spark, data_dir, clean_root)
     counts = [(name, tbl.read_table(spark, data_dir, name, with_position=False),
                spark.read.parquet(paths[name])) for name in tbl.SHOP_TABLES]

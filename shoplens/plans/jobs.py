@@ -42,7 +42,7 @@ def browse_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_export_bom(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Notebook-clean users written as BOM-prefixed CSV, returned as read back."""
     users = drop_position(clean_users_notebook(raw_table(spark, data_dir, "users")))
-    path = layer_path(spark, "export", "clean_users.csv", root=root)
+    path = layer_path(spark, "export", "clean_users.csv", root=root, data_dir=data_dir)
     write_csv_with_bom(users, path)
     return read_csv_export(spark, path, SHOP_SCHEMAS["users"])
 
@@ -72,7 +72,7 @@ def report_job(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     tables = report_tables(wide, segmented_items(spark, data_dir, items))
     rows = []
     for name, df in tables.items():
-        path = layer_path(spark, "reports", name, root=root)
+        path = layer_path(spark, "reports", name, root=root, data_dir=data_dir)
         write_layer(df, path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "report string, rows bigint, path string")

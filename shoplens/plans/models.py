@@ -69,7 +69,7 @@ def segment_buyers(metrics: DataFrame, starts: int = 10) -> DataFrame:
 def rfm_segmentation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Segment every buyer over raw orders, write the table, log profile and distribution."""
     seg = segment_buyers(rfm_metrics(spark, data_dir))
-    path = layer_path(spark, "model_output", "rfm_segmentation", root=root)
+    path = layer_path(spark, "model_output", "rfm_segmentation", root=root, data_dir=data_dir)
     write_layer(seg, path)
     out = spark.read.parquet(path)
     if log.isEnabledFor(logging.INFO):
@@ -80,7 +80,7 @@ def rfm_segmentation(spark: SparkSession, data_dir: str, root: str | None = None
 def rfm_segmentation_guide(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Segment buyers by recency, frequency and spend over guide-clean orders."""
     seg = segment_buyers(rfm_metrics_spend(spark, data_dir))
-    path = layer_path(spark, "model_output", "rfm_segmentation_guide", root=root)
+    path = layer_path(spark, "model_output", "rfm_segmentation_guide", root=root, data_dir=data_dir)
     write_layer(seg, path)
     return spark.read.parquet(path)
 
@@ -101,7 +101,7 @@ def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_heat(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every ordered product ranked by the package heat score; the ranking is written."""
     ranked = ht.product_heat(order_wide_table(spark, data_dir))
-    path = layer_path(spark, "model_output", "product_heat", root=root)
+    path = layer_path(spark, "model_output", "product_heat", root=root, data_dir=data_dir)
     write_layer(ranked.orderBy("rank"), path)
     return spark.read.parquet(path)
 
@@ -267,7 +267,7 @@ def collaborative_recommend(spark: SparkSession, data_dir: str, root: str | None
     if log.isEnabledFor(logging.INFO):
         log.info("interaction matrix: %s", interaction_stats(spark, data_dir).first())
     recs = _collaborative(spark, data_dir)
-    path = layer_path(spark, "model_output", "recommendations", root=root)
+    path = layer_path(spark, "model_output", "recommendations", root=root, data_dir=data_dir)
     write_layer(recs, path)
     return spark.read.parquet(path)
 
@@ -293,7 +293,7 @@ def recommend_for_user(spark: SparkSession, data_dir: str, target_user_id: int |
     if recs.isEmpty():
         log.warning("user %s is not an active user; no recommendation", target_user_id)
         return recs
-    path = layer_path(spark, "model_output", f"recommend_user_{target_user_id}.csv", root=root)
+    path = layer_path(spark, "model_output", f"recommend_user_{target_user_id}.csv", root=root, data_dir=data_dir)
     recs.write.mode("overwrite").option("header", True).csv(path)
     return recs
 
@@ -303,7 +303,7 @@ def recommend_popular(spark: SparkSession, data_dir: str, root: str | None = Non
     raw = _raw_purchases(spark, data_dir)
     nb = rc.top_neighbors(rc.interactions_quantity(raw), k=5)
     recs = rc.recommend_from_neighbors(nb, raw, 5, exclude_owned=False)
-    path = layer_path(spark, "model_output", "recommendations_popular", root=root)
+    path = layer_path(spark, "model_output", "recommendations_popular", root=root, data_dir=data_dir)
     write_layer(recs, path)
     return spark.read.parquet(path)
 

@@ -9,6 +9,7 @@ there the driver and the executors share one machine.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -86,9 +87,17 @@ def storage_root(spark: SparkSession) -> str:
     return f"{base}/shoplens/{run_id}"
 
 
-def layer_path(spark: SparkSession, *parts: str, root: str | None = None) -> str:
-    """Path of a named layer or output below the storage root."""
+def layer_path(spark: SparkSession, *parts: str, root: str | None = None,
+               data_dir: str | None = None) -> str:
+    """Path of a named layer or output below the storage root.
+
+    With ``data_dir`` the layers of each source dataset get their own folder,
+    so a job never reuses a layer written from other input.
+    """
     base = (root or storage_root(spark)).rstrip("/")
+    if data_dir is not None and root is None:
+        digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+        base = f"{base}/data-{digest}"
     return "/".join([base, *parts])
 
 

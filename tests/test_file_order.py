@@ -164,10 +164,12 @@ def test_exact_sample_sizes(spark, sf001):
 
 
 def test_cleaning_audit_laws(spark, sf0001, tmp_path):
+    from shoplens.session import layer_path
     spark.conf.set("spark.shoplens.outputDir", "file://" + str(tmp_path))
     try:
         audit = {r.table: r for r in cleaning.cleaning_job(spark, sf0001).collect()}
         again = {r.table: r for r in cleaning.cleaning_job(spark, sf0001).collect()}
+        clean_root = layer_path(spark, "clean", data_dir=sf0001)
     finally:
         spark.conf.unset("spark.shoplens.outputDir")
     for name in ("users", "products", "browses", "purchases"):
@@ -180,7 +182,7 @@ def test_cleaning_audit_laws(spark, sf0001, tmp_path):
     # Cleaning the written clean layer again removes nothing.
     from shoplens.operators.cleaning import PACKAGE_RULES
     for name, rule in PACKAGE_RULES.items():
-        layer = spark.read.parquet(f"file://{tmp_path}/clean/{name}")
+        layer = spark.read.parquet(f"{clean_root}/{name}")
         from pyspark.sql import functions as F
         layer = layer.withColumns({"_src_file": F.lit("x"),
                                    "_src_row": F.monotonically_increasing_id()})
