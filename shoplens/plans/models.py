@@ -96,6 +96,12 @@ def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
                                     rfm_segmentation(spark, data_dir))
 
 
+def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most ordered (clean orders) by each buyer segment."""
+    return rfm.segment_top_products(clean_table(spark, data_dir, "purchases"),
+                                    rfm_segmentation(spark, data_dir), 5)
+
+
 # ---- product heat -----------------------------------------------------------
 
 def product_heat(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

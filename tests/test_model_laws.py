@@ -83,3 +83,17 @@ def test_regression_metrics_constant_label(spark):
     off = spark.createDataFrame([(2, 2.0), (2, 3.0)], "quantity bigint, prediction double")
     assert fr.regression_metrics(exact).first().r2 == 1.0
     assert fr.regression_metrics(off).first().r2 == 0.0
+
+
+def test_segment_top_products(spark, sf001, segments):
+    o = brute.clean_purchases(brute.raw(sf001, "purchases"))
+    seg = segments.select("user_id", "user_segment").toPandas()
+    j = o.merge(seg, on="user_id")
+    got = rfm.segment_top_products(
+        spark.createDataFrame(o[["user_id", "product_id"]].astype("int64")), segments, 5).collect()
+    for name, g in j.groupby("user_segment"):
+        c = (g.groupby("product_id").agg(orders=("id", "size"), buyers=("user_id", "nunique"))
+             .reset_index().sort_values(["orders", "product_id"], ascending=[False, True]).head(5))
+        mine = sorted((r for r in got if r.user_segment == name), key=lambda r: r["rank"])
+        assert [r.product_id for r in mine] == [int(x) for x in c["product_id"]]
+        assert [(r.orders, r.buyers) for r in mine] == list(zip(c["orders"], c["buyers"]))
