@@ -29,10 +29,22 @@ WIDE_COLUMNS = [
 ]
 
 
-def hot_order_keys(orders: DataFrame, hot_share: float = 0.001) -> DataFrame:
-    """Hot buyers and products of the orders, found in one pass and reused by both joins."""
+def hot_order_keys(orders: DataFrame, hot_share: float = 0.001) -> tuple[DataFrame, DataFrame]:
+    """(hot buyers and products, hot buyer-product pairs) of the orders.
+
+    The first table serves the buyer and product joins (``_key_col`` names the
+    column), the second the browse statistics join on the pair.
+    """
     n = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return hot_keys(orders, ["user_id", "product_id"], hot_share, n)
+    keyed = orders.select("user_id", "product_id", pair_key("user_id", "product_id"))
+    return (hot_keys(keyed, ["user_id", "product_id"], hot_share, n),
+            hot_keys(keyed, ["_pair"], hot_share, n))
+
+
+def pair_key(user: str, product: str, name: str = "_pair"):
+    """(buyer, product) as one join key; null when either part is missing."""
+    return F.when(F.col(user).isNotNull() & F.col(product).isNotNull(),
+                  F.struct(F.col(user).alias("u"), F.col(product).alias("p"))).alias(name)
 
 
 def browse_stats(clean_browses: DataFrame) -> DataFrame:
@@ -46,7 +58,7 @@ def wide_table(purchases: DataFrame, users: DataFrame, products: DataFrame,
                browses: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Order-grain wide table from clean tables; row count = clean purchases.
 
-    ``hot`` (from :func:`hot_order_keys`) may come from a cheaper source than
+    ``hot`` (the pair of tables from :func:`hot_order_keys`) may come from a cheaper source than
     the clean orders, such as the raw purchase scan: it only sizes the salting.
     """
     orders = add_time_parts(
@@ -60,11 +72,14 @@ def wide_table(purchases: DataFrame, users: DataFrame, products: DataFrame,
                                   F.col("tags").alias("tags_prod"))
     stats = browse_stats(browses).withColumnsRenamed(
         {"user_id": "_bs_user", "product_id": "_bs_product"})
-    hot = hot if hot is not None else hot_order_keys(orders)
-    wide = salted_left_join(orders, user_dim, "user_id", "_user_key", "order_id", hot)
-    wide = salted_left_join(wide, product_dim, "product_id", "_product_key", "order_id", hot)
-    wide = wide.join(stats, (F.col("user_id") == F.col("_bs_user"))
-                     & (F.col("product_id") == F.col("_bs_product")), "left")
+    hot_cols, hot_pairs = hot if hot is not None else hot_order_keys(orders)
+    wide = salted_left_join(orders, user_dim, "user_id", "_user_key", "order_id", hot_cols)
+    wide = salted_left_join(wide, product_dim, "product_id", "_product_key", "order_id", hot_cols)
+    # The browse statistics join on the (buyer, product) pair, salted like the
+    # dimensions in case one busy account keeps buying the best seller.
+    wide = wide.withColumn("_pair", pair_key("user_id", "product_id"))
+    stats = stats.withColumn("_bs_pair", pair_key("_bs_user", "_bs_product", "_bs_pair"))
+    wide = salted_left_join(wide, stats, "_pair", "_bs_pair", "order_id", hot_pairs)
     return wide.select(*WIDE_COLUMNS)
 
 
@@ -104,9 +119,10 @@ def wide_table_events(purchases: DataFrame, users: DataFrame, products: DataFram
                        F.col("product_id").alias("_b_product"), "duration",
                        F.col("created_at").alias("browse_time")),
         "browse_time", "browse", ("hour",))
-    hot = hot if hot is not None else hot_order_keys(orders)
-    wide = salted_left_join(orders, user_dim, "user_id", "_user_key", "order_id", hot)
-    wide = salted_left_join(wide, product_dim, "product_id", "_product_key", "order_id", hot)
+    hot_cols = (hot if hot is not None else hot_order_keys(orders))[0]
+    wide = salted_left_join(orders, user_dim, "user_id", "_user_key", "order_id", hot_cols)
+    wide = salted_left_join(wide, product_dim, "product_id", "_product_key", "order_id",
+                            hot_cols)
     wide = wide.join(events, (F.col("user_id") == F.col("_b_user"))
                      & (F.col("product_id") == F.col("_b_product")), "left")
     cols = (["order_id", "browse_id"] if with_ids else []) + EVENTS_COLUMNS

@@ -324,3 +324,27 @@ def test_salted_join_equals_plain_join(spark):
     exp = sorted(tuple(r) for r in fact.join(dim, F.col("pid") == F.col("_k"), "left")
                  .select("order_id", "pid", "v").collect())
     assert got == exp
+
+
+def test_salted_join_on_pair_key(spark):
+    from shoplens.operators.features import pair_key
+    from shoplens.operators.skew import hot_keys, salted_left_join
+    # A made-up buyer-product pair that holds half of the orders, plus null keys.
+    fact = spark.range(2000).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 30).alias("u"),
+        F.when(F.col("id") % 2 == 0, F.lit(5)).otherwise(F.col("id") % 7).alias("p"))
+    fact = fact.union(spark.createDataFrame([(5000, None, 5)], "order_id bigint, u bigint, p bigint"))
+    fact = fact.withColumn("_pair", pair_key("u", "p"))
+    stats = (spark.range(30).crossJoin(spark.range(7).withColumnRenamed("id", "q"))
+             .select(F.col("id").alias("su"), F.col("q").alias("sp"),
+                     (F.col("id") * 100 + F.col("q")).alias("v"))
+             .withColumn("_bs_pair", pair_key("su", "sp", "_bs_pair")))
+    hot = hot_keys(fact, ["_pair"], 0.1, 8)
+    got = sorted(tuple(r) for r in salted_left_join(fact, stats, "_pair", "_bs_pair", "order_id",
+                                                    hot, partitions=8, force=True)
+                 .select("order_id", "v").collect())
+    exp = sorted(tuple(r) for r in fact.join(stats, (F.col("u") == F.col("su"))
+                                             & (F.col("p") == F.col("sp")), "left")
+                 .select("order_id", "v").collect())
+    assert got == exp
