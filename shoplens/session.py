@@ -108,8 +108,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path.replace("file://", "") and (
-        path.startswith("/") or path.startswith("file:") or os.path.exists(path))

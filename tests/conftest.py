@@ -69,7 +69,7 @@ def pandas_rows(pdf) -> list[tuple]:
     for r in pdf.itertuples(index=False):
         vals = []
         for x in r:
-            if x is None or (isinstance(x, float) and math.isnan(x) and False):
+            if x is None:
                 vals.append(None)
             elif hasattr(x, "to_pydatetime"):
                 vals.append(x.to_pydatetime())
