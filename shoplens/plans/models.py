@@ -259,9 +259,14 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.recommend_from_neighbors(nb, rows, 5, exclude_owned=True)
 
 
-def _collaborative(spark: SparkSession, data_dir: str) -> DataFrame:
+def _collaborative(spark: SparkSession, data_dir: str, target: int | None = None) -> DataFrame:
     rows = _cohort_rows(spark, data_dir)
-    nb = rc.rank_neighbors(rc.pair_similarity(rc.interactions_count(rows)), k=5, offset=1)
+    sim = rc.pair_similarity(rc.interactions_count(rows))
+    if target is not None:
+        # Only the target's similarities are needed; the filter reaches the
+        # left side of the self-join, so no other user's pairs are formed.
+        sim = sim.where(F.col("user_id") == F.lit(target))
+    nb = rc.rank_neighbors(sim, k=5, offset=1)
     return rc.recommend_from_neighbors(nb, rows, 5, exclude_owned=True)
 
 
@@ -293,7 +298,7 @@ def recommend_for_user(spark: SparkSession, data_dir: str, target_user_id: int |
     if target_user_id is None:
         log.warning("no active users; nothing to recommend")
         return spark.createDataFrame([], "rank int, product_id bigint, recommend_score bigint")
-    recs = (_collaborative(spark, data_dir)
+    recs = (_collaborative(spark, data_dir, int(target_user_id))
             .where(F.col("user_id") == F.lit(target_user_id))
             .select("rank", "product_id", "recommend_score"))
     if recs.isEmpty():
