@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import tokenizer
+from shoplens.llm import pii, tokenizer
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,3 +18,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to token ids and decode them again, with digests of both."""
     return tokenizer.token_round_trip(read(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail, IP, card and phone numbers of every document, in disguise too."""
+    return pii.personal_data(read(spark, data_dir, "documents"))
