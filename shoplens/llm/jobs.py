@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import pii, tokenizer
+from shoplens.llm import pii, sharding, tokenizer
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -23,3 +23,8 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail, IP, card and phone numbers of every document, in disguise too."""
     return pii.personal_data(read(spark, data_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle all documents reproducibly into eight shards of equal row counts."""
+    return sharding.shard_documents(read(spark, data_dir, "documents"), shards=8)
