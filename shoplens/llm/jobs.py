@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import pii, sharding, tokenizer
+from shoplens.llm import language, pii, sharding, tokenizer
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,3 +28,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle all documents reproducibly into eight shards of equal row counts."""
     return sharding.shard_documents(read(spark, data_dir, "documents"), shards=8)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document from its text."""
+    return language.document_languages(read(spark, data_dir, "documents"))
