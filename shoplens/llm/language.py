@@ -80,9 +80,9 @@ def codewords(count: int, seed: int = 7) -> np.ndarray:
     else:
         draws = np.random.default_rng(seed).integers(0, 2, (count, 40 * count))
         draws ^= draws[:1]  # a column and its opposite part the languages alike
-        draws = np.unique(draws[:, draws.any(0)], axis=1)
-        most_even = np.argsort(np.abs(draws.mean(0) - 0.5), kind="stable")
-        bits = draws[:, most_even[:15 * int(np.ceil(np.log2(count)))]]
+        draws = draws[:, draws.any(0)]
+        _, first_seen = np.unique(draws, axis=1, return_index=True)
+        bits = draws[:, np.sort(first_seen)[:15 * int(np.ceil(np.log2(count)))]]
     return (2 * bits - 1).astype(np.int8)
 
 
