@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import language, pii, sharding, tokenizer
+from shoplens.llm import language, pii, quality, sharding, tokenizer
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,3 +33,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document from its text."""
     return language.document_languages(read(spark, data_dir, "documents"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document, and the verdict of its own and its host's failures."""
+    return quality.judge_documents(read(spark, data_dir, "documents"))
