@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import language, pii, quality, sharding, tokenizer
+from shoplens.llm import language, pii, quality, sharding, simhash, tokenizer
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -38,3 +38,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document, and the verdict of its own and its host's failures."""
     return quality.judge_documents(read(spark, data_dir, "documents"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints differ in three bits at most."""
+    return simhash.near_duplicates(read(spark, data_dir, "documents"))
