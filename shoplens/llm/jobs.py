@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import language, pii, quality, sharding, simhash, tokenizer
+from shoplens.llm import language, pii, quality, sharding, simhash, tokenizer, urls
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -43,3 +43,19 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in three bits at most."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
+
+
+# The crawl policy: verdict, host, path prefix.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every crawled page by the crawl policy's URL rules."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return urls.judge_urls(read(spark, data_dir, "pages"), rules)
