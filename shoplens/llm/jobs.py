@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import language, pii, quality, sharding, simhash, tokenizer, urls
+from shoplens.llm import (contamination, language, pii, quality, sharding, simhash, tokenizer,
+                          urls)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -59,3 +60,9 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page by the crawl policy's URL rules."""
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
     return urls.judge_urls(read(spark, data_dir, "pages"), rules)
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold at least four fifths of."""
+    return contamination.contaminated_documents(read(spark, data_dir, "documents"),
+                                                read(spark, data_dir, "benchmark"))
