@@ -214,7 +214,7 @@ def mask(text: Column) -> Column:
         return pd.Series([None if value is None else mask_text(value) for value in texts],
                          dtype=object)
 
-    return masked(text)
+    return masked.asNondeterministic()(text)  # masked once, however often it is used
 
 
 def mask_text(text: str) -> str:

@@ -28,6 +28,7 @@ _SEED = 42
 # Larger groups under one mask are divided once more by masks over the bits left free.
 _GROUP_ROWS = 4_096
 _BLOCK = 65_536
+_BROADCAST_IDS = 1_000_000
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -150,3 +151,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     return marked.join(components, "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                         radius: int = MAX_DISTANCE) -> DataFrame:
+    """The input without all but the smallest doc_id of each near-duplicate group.
+
+    Rows that share a doc_id are one document and stay or go together; rows without
+    an id stay. All columns are kept.
+    """
+    surplus = (near_duplicates(docs, shingle_words, radius).where("doc_id <> component_id")
+               .select("doc_id").distinct().checkpoint())
+    if surplus.count() <= _BROADCAST_IDS:  # then the texts need no shuffle
+        surplus = F.broadcast(surplus)
+    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
