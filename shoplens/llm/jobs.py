@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import (contamination, language, pii, quality, sharding, simhash, tokenizer,
-                          urls)
+from shoplens.llm import (contamination, language, ngram_model, pii, quality, sharding, simhash,
+                          tokenizer, urls)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -66,3 +66,8 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents hold at least four fifths of."""
     return contamination.contaminated_documents(read(spark, data_dir, "documents"),
                                                 read(spark, data_dir, "benchmark"))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by how common its word pairs are in the whole corpus."""
+    return ngram_model.score_documents(read(spark, data_dir, "documents"))
