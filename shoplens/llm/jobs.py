@@ -6,10 +6,13 @@ A data folder holds the tables ``documents`` (doc_id, text, lang, source),
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm import (contamination, language, ngram_model, pii, quality, sharding, simhash,
-                          tokenizer, urls)
+                          tokenizer, training_order, urls)
+from shoplens.session import storage_root
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -71,3 +74,10 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how common its word pairs are in the whole corpus."""
     return ngram_model.score_documents(read(spark, data_dir, "documents"))
+
+
+def write_training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled token shards; returns the index of their sequences."""
+    folder = f"{storage_root(spark)}/training-order-{uuid.uuid4().hex[:12]}"
+    training_order.write_shards(read(spark, data_dir, "documents"), folder)
+    return training_order.read_index(spark, folder)
