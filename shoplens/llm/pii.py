@@ -97,8 +97,10 @@ _SPELLED_RUN = re.compile(rf"\b{_WORD}[ -]+{_WORD}[ -]+{_WORD}\b", re.I)
 
 _DOT = r"(?:\s{0,3}[\[({]\s?(?:dot|punkt|point|punto|\.)\s?[\])}]\s{0,3}|\s{1,3}(?:dot|punkt|punto)\s{1,3})"
 _BOXED_AT = r"\s{0,3}[\[({]\s?(?:at|ät|arobase|arroba|@)\s?[\])}]\s{0,3}"
-# A bare "at" is prose unless the word behind it is followed by a written-out dot.
-_BARE_AT = rf"\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]{{1,63}}{_DOT}[A-Za-z0-9-])"
+# A bare "at" is prose unless written-out dots lead to a common top-level domain.
+_ENDINGS = "com|net|org|edu|gov|info|io|eu|uk|de|fr|es"
+_BARE_AT = (rf"\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{0,3}}"
+            rf"{_DOT}(?:{_ENDINGS})\b)")
 _WRITTEN_OUT = re.compile(rf"(?P<at>{_BOXED_AT}|{_BARE_AT})|(?P<dot>{_DOT})", re.I)
 _HAS_BOXED_AT = re.compile(r"[\[({]\s?(?:at|ät|arobase|arroba|@)\s?[\])}]", re.I)
 _TELLING_WORDS = frozenset(_DIGIT_WORDS) | {"dot", "punkt", "punto"}
