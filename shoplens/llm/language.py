@@ -115,7 +115,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Model:
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return Model([], codewords(0), np.zeros((0, 0), np.float32), np.zeros((0, 0)))
+        return Model([], codewords(0), np.zeros((1 << _BUCKET_BITS, 0), np.float32), np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, sample / sizes[lang])])
     chosen = labelled.where((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30))
                             < share[F.col("lang")]).select("lang", "text")
