@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,28 +189,37 @@ def test_recommender_fixture(spark):
     assert all(math.isclose(v, pairs[(b, a)]) for (a, b), v in pairs.items())
 
 
-def test_top_neighbors_with_hot_products_equals_all_pairs(spark):
-    # Skewed interactions: product 0 bought by everyone, product 1 by half, plus a long tail.
-    import random
-    rnd = random.Random(7)
-    rows = []
-    for u in range(1, 121):
-        rows.append((u, 0, float(rnd.choice([1, 1, 2]))))
-        if u % 2 == 0:
-            rows.append((u, 1, float(rnd.choice([1, 3]))))
-        for _ in range(rnd.randint(0, 3)):
-            rows.append((u, 10 + rnd.randint(0, 40), float(rnd.randint(1, 4))))
-    rows.append((500, 77, -2.0))
-    rows.append((501, 77, 2.0))
-    w = (spark.createDataFrame(rows, "user_id bigint, product_id bigint, weight double")
-         .groupBy("user_id", "product_id").agg(F.max("weight").alias("weight")))
-    exact = rc.rank_neighbors(rc.pair_similarity(w), 5, 0)
-    fast = rc.top_neighbors(w, k=5, hot_threshold=20)
-    a = sorted(((r.user_id, r.neighbor_rank, r.neighbor_id, round(r.similarity, 9))
-                for r in fast.collect()))
-    b = sorted(((r.user_id, r.neighbor_rank, r.neighbor_id, round(r.similarity, 9))
-                for r in exact.collect()))
-    assert a == b
+def test_top_neighbors_equals_all_pairs(spark):
+    """A best seller with many one-time buyers, tied similarities and negative weights."""
+    rng = random.Random(11)
+    rows = [(u, 0, rng.choice([1.0, 2.0, 3.0])) for u in range(1, 150)]
+    for u in range(120, 330):
+        rows += [(u, p, rng.choice([-1.0, 0.0, 1.0, 1.0, 2.0, 5.0]))
+                 for p in rng.sample(range(1, 40), rng.choice([1, 2, 2, 3, 6]))]
+        if u >= 150 and rng.random() < 0.7:
+            rows.append((u, 0, rng.choice([1.0, 2.0, -2.0])))
+    w = spark.createDataFrame(rows, "user_id bigint, product_id bigint, weight double")
+    exact = {(r.user_id, r.neighbor_rank, r.neighbor_id, round(r.similarity, 9))
+             for r in rc.rank_neighbors(rc.pair_similarity(w), 5, 0).collect()}
+    for listed in (1, 16):
+        fast = [(r.user_id, r.neighbor_rank, r.neighbor_id, round(r.similarity, 9))
+                for r in rc.top_neighbors(w, k=5, listed=listed).collect()]
+        assert len(fast) == len(exact) and set(fast) == exact
+    assert [n for u, _, n, _ in sorted(exact) if u == 100] == [1, 2, 3, 4, 5]
+
+
+def test_top_neighbors_does_not_pair_all_buyers_of_a_best_seller(spark, monkeypatch):
+    rows = [(u, 0, 1.0 + u % 3) for u in range(1500)] + [(u, 1 + u % 400, 1.0) for u in range(900)]
+    w = spark.createDataFrame(rows, "user_id bigint, product_id bigint, weight double")
+    made, build = [], rc._vector_pairs
+
+    def counted(*args):
+        made.append(build(*args))
+        return made[-1]
+
+    monkeypatch.setattr(rc, "_vector_pairs", counted)
+    assert rc.top_neighbors(w, k=5).count() == 1500 * 5
+    assert sum(pairs.count() for pairs in made) < 1500 * 40
 
 
 def test_kmeans_laws(spark):
