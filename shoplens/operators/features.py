@@ -54,10 +54,14 @@ def browse_stats(clean_browses: DataFrame) -> DataFrame:
                  F.avg("duration").alias("avg_duration")))
 
 
-def wide_table(purchases: DataFrame, users: DataFrame, products: DataFrame,
-               browses: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def wide_table(purchases: DataFrame, users: DataFrame | None, products: DataFrame | None,
+               browses: DataFrame | None, hot: tuple[DataFrame, DataFrame] | None = None
+               ) -> DataFrame:
     """Order-grain wide table from clean tables; row count = clean purchases.
 
+    No join adds or drops orders, so a table given as None is left out together
+    with its columns: a report pays only for the tables it reads.
+
     ``hot`` (the pair of tables from :func:`hot_order_keys`) may come from a cheaper source than
     the clean orders, such as the raw purchase scan: it only sizes the salting.
     """
@@ -65,22 +69,27 @@ def wide_table(purchases: DataFrame, users: DataFrame, products: DataFrame,
         purchases.select(F.col("id").alias("order_id"), "user_id", "product_id",
                          "quantity", "total_amount", "status", "created_at"),
         "created_at", "order")
-    user_dim = users.select(F.col("id").alias("_user_key"), "gender", "age", "city",
-                            F.col("tags").alias("tags_user"))
-    product_dim = products.select(F.col("id").alias("_product_key"), "name",
-                                  "category_id", "category_path", "price", "sales",
-                                  F.col("tags").alias("tags_prod"))
-    stats = browse_stats(browses).withColumnsRenamed(
-        {"user_id": "_bs_user", "product_id": "_bs_product"})
     hot_cols, hot_pairs = hot if hot is not None else hot_order_keys(orders)
-    wide = salted_left_join(orders, user_dim, "user_id", "_user_key", "order_id", hot_cols)
-    wide = salted_left_join(wide, product_dim, "product_id", "_product_key", "order_id", hot_cols)
-    # The browse statistics join on the (buyer, product) pair, salted like the
-    # dimensions in case one busy account keeps buying the best seller.
-    wide = wide.withColumn("_pair", pair_key("user_id", "product_id"))
-    stats = stats.withColumn("_bs_pair", pair_key("_bs_user", "_bs_product", "_bs_pair"))
-    wide = salted_left_join(wide, stats, "_pair", "_bs_pair", "order_id", hot_pairs)
-    return wide.select(*WIDE_COLUMNS)
+    wide = orders
+    if users is not None:
+        user_dim = users.select(F.col("id").alias("_user_key"), "gender", "age", "city",
+                                F.col("tags").alias("tags_user"))
+        wide = salted_left_join(wide, user_dim, "user_id", "_user_key", "order_id", hot_cols)
+    if products is not None:
+        product_dim = products.select(F.col("id").alias("_product_key"), "name",
+                                      "category_id", "category_path", "price", "sales",
+                                      F.col("tags").alias("tags_prod"))
+        wide = salted_left_join(wide, product_dim, "product_id", "_product_key", "order_id",
+                                hot_cols)
+    if browses is not None:
+        # Joined on the (buyer, product) pair, salted like the dimensions in case one
+        # busy account keeps buying the best seller.
+        stats = browse_stats(browses).withColumnsRenamed(
+            {"user_id": "_bs_user", "product_id": "_bs_product"})
+        stats = stats.withColumn("_bs_pair", pair_key("_bs_user", "_bs_product", "_bs_pair"))
+        wide = wide.withColumn("_pair", pair_key("user_id", "product_id"))
+        wide = salted_left_join(wide, stats, "_pair", "_bs_pair", "order_id", hot_pairs)
+    return wide.select(*[c for c in WIDE_COLUMNS if c in wide.columns])
 
 
 EVENTS_COLUMNS = [
@@ -101,8 +110,7 @@ def wide_table_events(purchases: DataFrame, users: DataFrame, products: DataFram
     (``order_id``) and matched browse id (``browse_id``) lead the columns.
 
     The browse join multiplies rows per (user, product) pair. Both sides are
-    shuffled on the pair, not on the product alone, so the hot product spreads
-    over as many tasks as it has buyers.
+    shuffled on the pair, and pairs with very many orders are salted.
     """
     orders = add_time_parts(
         purchases.select(F.col("id").alias("order_id"), "user_id", "product_id",
@@ -119,11 +127,13 @@ def wide_table_events(purchases: DataFrame, users: DataFrame, products: DataFram
                        F.col("product_id").alias("_b_product"), "duration",
                        F.col("created_at").alias("browse_time")),
         "browse_time", "browse", ("hour",))
-    hot_cols = (hot if hot is not None else hot_order_keys(orders))[0]
+    hot_cols, hot_pairs = hot if hot is not None else hot_order_keys(orders)
     wide = salted_left_join(orders, user_dim, "user_id", "_user_key", "order_id", hot_cols)
     wide = salted_left_join(wide, product_dim, "product_id", "_product_key", "order_id",
                             hot_cols)
-    wide = wide.join(events, (F.col("user_id") == F.col("_b_user"))
-                     & (F.col("product_id") == F.col("_b_product")), "left")
+    wide = salted_left_join(
+        wide.withColumn("_pair", pair_key("user_id", "product_id")),
+        events.withColumn("_b_pair", pair_key("_b_user", "_b_product", "_b_pair")),
+        "_pair", "_b_pair", "order_id", hot_pairs)
     cols = (["order_id", "browse_id"] if with_ids else []) + EVENTS_COLUMNS
     return wide.select(*cols)

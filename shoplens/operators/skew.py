@@ -8,7 +8,8 @@ key gets as many salts as its rows fill average partitions. A fact row's salt
 is a hash of its row id, so a retried task computes the same salt; the hot
 keys' dimension rows (one per key) are copied once per salt. One shuffle join
 on (key, salt) then spreads every hot key over many tasks, while cold keys
-keep salt 0 and join as usual.
+keep salt 0 and join as usual. Rows without a key match nothing and are dealt
+over all tasks.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def broadcastable(df: DataFrame) -> bool:
     """True when the size estimate is within the session's broadcast threshold."""
-    limit = int(str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-                .lower().replace("b", "") or 0)
+    # The session's typed setting, whatever unit it was written in.
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return 0 < estimated_bytes(df) <= limit
 
 
@@ -54,8 +55,8 @@ def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: st
                      partitions: int | None = None, force: bool = False) -> DataFrame:
     """``fact LEFT JOIN dim ON fact_key = dim_key`` with hot keys salted.
 
-    ``dim`` holds at most one row per key (a cleaned dimension), so the copied
-    hot rows number at most ``max_salts / hot_share``; ``row_id`` is a
+    With one row per key in ``dim`` (a cleaned dimension) the copied hot rows
+    number at most ``max_salts / hot_share``; ``row_id`` is a
     deterministic fact column (such as the order id) that picks the salt.
     ``hot`` may be computed once upstream by :func:`hot_keys` (joins that keep
     every fact row keep the hot keys too). Column names of the two sides must
@@ -72,9 +73,9 @@ def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: st
                       .select("_hot_key", "_salts"))
     salted_fact = (fact.join(hot, F.col(fact_key) == F.col("_hot_key"), "left")
                    .withColumn("_salt", F.when(
-                       F.col("_salts").isNotNull(),
-                       F.pmod(F.xxhash64(F.col(row_id)), F.col("_salts")).cast("int"))
-                       .otherwise(F.lit(0)))
+                       F.col("_salts").isNotNull() | F.col(fact_key).isNull(),
+                       F.pmod(F.xxhash64(F.col(row_id)), F.coalesce("_salts", F.lit(n)))
+                       .cast("int")).otherwise(F.lit(0)))
                    .drop("_hot_key", "_salts"))
     salted_dim = (dim.join(hot, F.col(dim_key) == F.col("_hot_key"), "left")
                   .withColumn("_dim_salt", F.explode(F.when(

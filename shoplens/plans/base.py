@@ -34,9 +34,14 @@ def hot_purchase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_order_keys(raw.select("user_id", "product_id"))
 
 
-def order_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order-grain wide table built lazily from the raw tables."""
-    t = clean_tables(spark, data_dir, "package")
+def order_wide_table(spark: SparkSession, data_dir: str,
+                     joined: tuple[str, ...] = ("users", "products", "browses")) -> DataFrame:
+    """The order-grain wide table built lazily from the raw tables.
+
+    ``joined`` names the tables whose columns are needed; others are not read.
+    """
+    t = {name: clean_table(spark, data_dir, name) if name in ("purchases", *joined) else None
+         for name in SHOP_TABLES}
     return wide_table(t["purchases"], t["users"], t["products"], t["browses"],
                       hot_purchase_keys(spark, data_dir))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from shoplens.session import apply_job_settings, layer_path
 from shoplens.sources import tables as tbl
 from shoplens.sources.layers import write_layer
 
-log = logging.getLogger(__name__)
-
 
 def clean_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users by the package rule: first record per id, gender and age present, age 0..120."""
@@ -116,14 +112,11 @@ def profile(df: DataFrame, name: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of every raw shop table; previews of their first rows go to the log."""
+    """Profile of every raw shop table; writes a preview of each table's first five rows."""
     out = None
-    for name in tbl.SHOP_TABLES:
-        df = raw_table(spark, data_dir, name)
-        if log.isEnabledFor(logging.INFO):
-            log.info("preview of %s:\n%s", name,
-                     preview(df).drop(*tbl.ORDER_COLS).toPandas().to_string())
-        part = profile(df, name)
+    for name, first_rows in table_previews(spark, data_dir).items():
+        write_layer(first_rows, layer_path(spark, "preview", name, data_dir=data_dir))
+        part = profile(raw_table(spark, data_dir, name), name)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -67,13 +67,12 @@ def segment_buyers(metrics: DataFrame, starts: int = 10) -> DataFrame:
 
 
 def rfm_segmentation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Segment every buyer over raw orders, write the table, log profile and distribution."""
+    """Segment every buyer over raw orders; write the table and the report of its segments."""
     seg = segment_buyers(rfm_metrics(spark, data_dir))
     path = layer_path(spark, "model_output", "rfm_segmentation", root=root, data_dir=data_dir)
     write_layer(seg, path)
     out = spark.read.parquet(path)
-    if log.isEnabledFor(logging.INFO):
-        log.info("segment profile:\n%s", rfm.segment_report(out).toPandas().to_string())
+    write_layer(rfm.segment_report(out), f"{path}_report")
     return out
 
 
@@ -92,7 +91,7 @@ def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per segment and category path with in-segment shares."""
-    return rfm.segment_category_mix(order_wide_table(spark, data_dir),
+    return rfm.segment_category_mix(order_wide_table(spark, data_dir, ("products",)),
                                     rfm_segmentation(spark, data_dir))
 
 
@@ -104,9 +103,12 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- product heat -----------------------------------------------------------
 
+HEAT_TABLES = ("products", "browses")
+
+
 def product_heat(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every ordered product ranked by the package heat score; the ranking is written."""
-    ranked = ht.product_heat(order_wide_table(spark, data_dir))
+    ranked = ht.product_heat(order_wide_table(spark, data_dir, HEAT_TABLES))
     path = layer_path(spark, "model_output", "product_heat", root=root, data_dir=data_dir)
     write_layer(ranked.orderBy("rank"), path)
     return spark.read.parquet(path)
@@ -114,7 +116,7 @@ def product_heat(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def product_heat_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hottest products."""
-    return ht.product_heat_top(order_wide_table(spark, data_dir), 10)
+    return ht.product_heat_top(order_wide_table(spark, data_dir, HEAT_TABLES), 10)
 
 
 def product_heat_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,7 @@ def product_heat_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hottest products of each category path."""
-    heat = ht.product_heat_scores(order_wide_table(spark, data_dir))
+    heat = ht.product_heat_scores(order_wide_table(spark, data_dir, HEAT_TABLES))
     return ht.top_products_per_category(heat, clean_table(spark, data_dir, "products"), 3)
 
 
@@ -187,7 +189,7 @@ def sales_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows: section ('heat_top10', 'metric', 'importance'), name, value.
     """
-    top = ht.product_heat_top(order_wide_table(spark, data_dir), 10)
+    top = ht.product_heat_top(order_wide_table(spark, data_dir, HEAT_TABLES), 10)
     preds, model = _holdout(spark, data_dir)
     metrics = fr.regression_metrics(preds)
     imp = fr.feature_importance(model, fr.FOREST_FEATURES, spark)
@@ -273,12 +275,12 @@ def _collaborative(spark: SparkSession, data_dir: str, target: int | None = None
 def collaborative_recommend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Five unowned products for each cohort buyer from neighbours ranked 2 to 6.
 
-    Logs the interaction matrix shape and writes the recommendations keyed by user_id.
+    Writes the recommendations keyed by user_id, and beside them the interaction
+    matrix's users, products, non-zero cells and density.
     """
-    if log.isEnabledFor(logging.INFO):
-        log.info("interaction matrix: %s", interaction_stats(spark, data_dir).first())
     recs = _collaborative(spark, data_dir)
     path = layer_path(spark, "model_output", "recommendations", root=root, data_dir=data_dir)
+    write_layer(interaction_stats(spark, data_dir), f"{path}_matrix")
     write_layer(recs, path)
     return spark.read.parquet(path)
 

@@ -11,48 +11,47 @@ from shoplens.sources.tables import read_table
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per category path of the wide table."""
-    return rep.category_counts(order_wide_table(spark, data_dir))
+    return rep.category_counts(order_wide_table(spark, data_dir, ("products",)))
 
 
 def category_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen category paths with the most orders."""
-    return rep.category_top(order_wide_table(spark, data_dir), 15)
+    return rep.category_top(order_wide_table(spark, data_dir, ("products",)), 15)
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and percent share per category id."""
-    return rep.category_share(order_wide_table(spark, data_dir))
+    return rep.category_share(order_wide_table(spark, data_dir, ("products",)))
 
 
 def category_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category count, total orders, hottest and coldest category."""
-    return rep.category_extremes(rep.category_share(order_wide_table(spark, data_dir)))
+    return rep.category_extremes(category_share(spark, data_dir))
 
 
 def hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per observed hour of day."""
-    return rep.hourly_orders(order_wide_table(spark, data_dir))
+    return rep.hourly_orders(order_wide_table(spark, data_dir, ()))
 
 
 def hourly_orders_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders for all 24 hours, zero where none."""
-    return rep.hourly_orders_dense(rep.hourly_orders(order_wide_table(spark, data_dir)))
+    return rep.hourly_orders_dense(hourly_orders(spark, data_dir))
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest hour and its order count."""
-    wide = order_wide_table(spark, data_dir)
-    return rep.peak_hour(rep.hourly_orders_dense(rep.hourly_orders(wide)))
+    return rep.peak_hour(hourly_orders_dense(spark, data_dir))
 
 
 def category_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten category paths with mean price and quantity."""
-    return rep.category_cross(order_wide_table(spark, data_dir), 10)
+    return rep.category_cross(order_wide_table(spark, data_dir, ("products",)), 10)
 
 
 def category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum and mean of quantity per category id."""
-    return rep.category_pivot(order_wide_table(spark, data_dir))
+    return rep.category_pivot(order_wide_table(spark, data_dir, ("products",)))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per category path and month of the wide table."""
-    return rep.category_monthly_sales(order_wide_table(spark, data_dir))
+    return rep.category_monthly_sales(order_wide_table(spark, data_dir, ("products",)))
 
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

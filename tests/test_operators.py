@@ -11,6 +11,7 @@ import math
 import random
 
 import pytest
+from conftest import rows_of
 from pyspark.sql import functions as F
 
 from shoplens.functions.sampling import exact_sample, exact_split
@@ -358,3 +359,53 @@ def test_salted_join_on_pair_key(spark):
                                              & (F.col("p") == F.col("sp")), "left")
                  .select("order_id", "v").collect())
     assert got == exp
+
+
+@pytest.mark.parametrize("threshold", ["64MB", "-1"])
+def test_wide_tables_do_not_depend_on_the_broadcast_threshold(spark, odd, threshold):
+    from shoplens.plans import base
+    builds = [lambda: base.order_wide_table(spark, odd),
+              lambda: base.events_wide_table(spark, odd, with_ids=True)]
+    usual = [rows_of(build()) for build in builds]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        assert [rows_of(build()) for build in builds] == usual
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_orders_without_a_key_stay_and_spread(spark):
+    from shoplens.operators.skew import salted_left_join
+    fact = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, F.col("id")).alias("k"))
+    dim = spark.range(0, 3000, 3).select(F.col("id").alias("dk"), F.lit("x").alias("v"))
+    joined = salted_left_join(fact, dim, "k", "dk", "id", force=True, partitions=8)
+    assert joined.count() == 3000 and joined.where("v is null").count() == 2000
+
+
+def test_reports_read_only_the_tables_they_need(spark, odd):
+    from shoplens.plans import reports
+
+    def tables(df) -> set[str]:
+        return {path.rsplit("/", 1)[1].removesuffix(".parquet") for path in df.inputFiles()}
+
+    assert tables(reports.hourly_orders(spark, odd)) == {"purchases"}
+    assert tables(reports.category_counts(spark, odd)) == {"purchases", "products"}
+
+
+def test_jobs_write_their_reports(spark, odd):
+    from shoplens.plans import cleaning, models
+    from shoplens.session import layer_path
+    cleaning.table_profile(spark, odd)
+    for name in ("users", "products", "browses", "purchases"):
+        first = spark.read.parquet(layer_path(spark, "preview", name, data_dir=odd))
+        assert [r.row_no for r in first.orderBy("row_no").collect()] == [1, 2, 3, 4, 5]
+    models.collaborative_recommend(spark, odd)
+    matrix = spark.read.parquet(layer_path(spark, "model_output", "recommendations_matrix",
+                                           data_dir=odd))
+    assert rows_of(matrix) == rows_of(models.interaction_stats(spark, odd))
+    segments = models.rfm_segmentation(spark, odd)
+    report = spark.read.parquet(layer_path(spark, "model_output", "rfm_segmentation_report",
+                                           data_dir=odd))
+    sizes = {r.user_segment: r["count"] for r in segments.groupBy("user_segment").count().collect()}
+    assert {r.user_segment: r.users for r in report.collect()} == sizes
