@@ -112,10 +112,18 @@ def hourly_orders_stream(spark: SparkSession, source_dir: str, store_dir: str,
             .agg(F.sum("orders").cast("bigint").alias("orders")))
 
 
-def windowed_browse_counts_stream(spark: SparkSession, source_dir: str, out_dir: str,
+WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, product_id bigint, views bigint"
+
+
+def windowed_browse_counts_stream(spark: SparkSession, source_dir: str, store_dir: str,
                                   checkpoint: str, window: str = "1 hour",
                                   lateness: str = "6 hours") -> DataFrame:
-    """Hourly event-time views per product; events later than ``lateness`` are dropped."""
+    """Hourly event-time views per product; events later than ``lateness`` are dropped.
+
+    Windows that changed are upserted after each micro-batch, so the latest hours
+    show their views so far instead of waiting for the watermark to pass them.
+    """
+    store = BatchStore(spark, store_dir)
     counts = (read_stream(spark, source_dir, "browses")
               .where(F.col("created_at").isNotNull() & F.col("product_id").isNotNull())
               .withColumn("event_time", F.col("created_at").cast("timestamp"))
@@ -125,6 +133,11 @@ def windowed_browse_counts_stream(spark: SparkSession, source_dir: str, out_dir:
               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                       F.col("w.end").cast("timestamp_ntz").alias("window_end"),
                       "product_id", "views"))
-    _run(counts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .outputMode("append").option("path", out_dir))
-    return spark.read.parquet(out_dir)
+
+    def upsert(changed: DataFrame, epoch: int) -> None:
+        store.write(epoch, {"windows": changed})
+
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(upsert))
+    return latest_per_key(store.read("windows", WINDOW_SCHEMA), ["window_start", "product_id"]
+                          ).select("window_start", "window_end", "product_id", "views")
