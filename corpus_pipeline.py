@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import contamination, language, pii, simhash, tokenizer
+from shoplens.llm.batches import limit_text_batches
 from shoplens.llm.jobs import read
 from shoplens.session import storage_root
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told; name the language where it was missing."""
+    limit_text_batches(spark)
     told = language.identify(F.col("text"), language.train_on(docs))
     judged = docs.select(F.struct("*").alias("document"), told.alias("told"))
     known = judged.where(F.col("told.lang") != language.UNDETERMINED)
@@ -29,6 +31,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
+    limit_text_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
@@ -40,17 +43,20 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal identifiers in the texts by their kind; no document is dropped."""
+    limit_text_batches(spark)
     masked = docs.withColumn("text", pii.mask(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, with digests of the ids and of the bytes they decode to."""
-    coded = docs.select("doc_id", "lang", "source", tokenizer.encode(F.col("text")).alias("ids"))
+    limit_text_batches(spark)
+    coded = docs.select("doc_id", "lang", "source",
+                        tokenizer.encode_and_decode(F.col("text")).alias("coded"))
     return coded.select(
-        "doc_id", "lang", "source", F.expr("octet_length(ids) div 4").alias("n_tokens"),
-        F.col("ids").alias("token_ids"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+        "doc_id", "lang", "source", F.expr("octet_length(coded.ids) div 4").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

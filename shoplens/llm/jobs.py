@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm import (contamination, language, ngram_model, pii, quality, sharding, simhash,
                           tokenizer, training_order, urls)
+from shoplens.llm.batches import limit_text_batches
 from shoplens.session import storage_root
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    limit_text_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 

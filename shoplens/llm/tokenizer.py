@@ -63,6 +63,11 @@ def encode_text(encoding: tiktoken.Encoding, text: str | None) -> bytes:
                     for part in safe_chunks(text or ""))
 
 
+def decode_ids(encoding: tiktoken.Encoding, ids: bytes | None) -> bytes:
+    """The bytes that packed ids stand for."""
+    return encoding.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist())
+
+
 def encode(text: Column, rank_file: str | None = None) -> Column:
     """Packed token ids of a text column; null and empty texts give zero ids.
 
@@ -90,12 +95,24 @@ def decode(ids: Column, rank_file: str | None = None) -> Column:
     @F.pandas_udf("binary")
     def token_bytes(packed: pd.Series) -> pd.Series:
         encoding = load_encoding(path)
-        return pd.Series([encoding.decode_bytes(np.frombuffer(p or b"", "<u4").tolist())
-                          for p in packed], dtype=object)
+        return pd.Series([decode_ids(encoding, own) for own in packed], dtype=object)
 
     return token_bytes(ids)
 
 
+def encode_and_decode(text: Column, rank_file: str | None = None) -> Column:
+    """Struct of ``ids`` and the ``decoded`` bytes, both made in one Python process."""
+    path = rank_file or default_rank_file()
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        encoding = load_encoding(path)
+        ids = [encode_text(encoding, text) for text in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [decode_ids(encoding, own) for own in ids]})
+
+    return round_trip.asNondeterministic()(text)
+
+
 def token_round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes per document.
 
@@ -103,10 +120,9 @@ def token_round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame
     ``decoded_sha256`` and of the text prove that nothing was lost. Columns
     other than ``doc_id`` and ``text`` are ignored.
     """
-    coded = docs.select("doc_id", encode(F.col("text"), rank_file).alias("ids"))
-    decoded = coded.select("doc_id", "ids", decode(F.col("ids"), rank_file).alias("bytes"))
-    return decoded.select(
+    coded = docs.select("doc_id", encode_and_decode(F.col("text"), rank_file).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.expr("octet_length(ids) div 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"))
+        F.expr("octet_length(coded.ids) div 4").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
