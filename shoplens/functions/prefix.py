@@ -1,10 +1,10 @@
-"""Running sums along an ordered key without one task per group.
+"""Running sums and maxima along an ordered key without one task per group.
 
-A running sum per group over a window puts a whole group into one task. Here
-rows are cut into fixed blocks of the order key: block totals are summed per
-group first (one row per block), each block's offset is the running total of
-the blocks before it, and the in-block running sum covers at most ``block``
-rows. The result equals the plain window sum.
+A running value per group over a window puts a whole group into one task. Here
+rows are cut into fixed blocks of the order key: block results are combined per
+group first (one row per block), each block starts from the result of the blocks
+before it, and the window inside a block covers at most ``block`` rows. The
+result equals the plain window's.
 """
 
 from __future__ import annotations
@@ -20,18 +20,24 @@ def running_sum(df: DataFrame, group: str, order: str, value: str, out: str,
     ``order`` must be an integer key unique within a group. With
     ``inclusive=False`` the current row is left out.
     """
+    return _running(df, group, order, value, out, block, inclusive, F.sum, lambda a, b: a + b)
+
+
+def running_max(df: DataFrame, group: str, order: str, value: str, out: str,
+                block: int = 65536, inclusive: bool = True) -> DataFrame:
+    """As :func:`running_sum` for the maximum of non-negative values; 0 before the first."""
+    return _running(df, group, order, value, out, block, inclusive, F.max, F.greatest)
+
+
+def _running(df, group, order, value, out, block, inclusive, aggregate, combine) -> DataFrame:
+    def so_far(column: str, window, last: int):
+        return F.coalesce(aggregate(column).over(
+            window.rowsBetween(Window.unboundedPreceding, last)), F.lit(0))
+
     tagged = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
-    totals = tagged.groupBy(group, "_blk").agg(F.sum(value).alias("_blk_total"))
-    offsets = totals.withColumn(
-        "_blk_off",
-        F.coalesce(F.sum("_blk_total").over(
-            Window.partitionBy(group).orderBy("_blk")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    w = (Window.partitionBy(group, "_blk").orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, 0))
-    inner = F.sum(value).over(w)
-    if not inclusive:
-        inner = inner - F.col(value)
-    return (tagged.join(offsets.select(group, "_blk", "_blk_off"), [group, "_blk"])
-            .withColumn(out, F.col("_blk_off") + inner)
-            .drop("_blk", "_blk_off"))
+    blocks = tagged.groupBy(group, "_blk").agg(aggregate(value).alias("_blk_value"))
+    offsets = blocks.select(group, "_blk", so_far(
+        "_blk_value", Window.partitionBy(group).orderBy("_blk"), -1).alias("_blk_off"))
+    inner = so_far(value, Window.partitionBy(group, "_blk").orderBy(order), 0 if inclusive else -1)
+    return (tagged.join(offsets, [group, "_blk"])
+            .withColumn(out, combine(F.col("_blk_off"), inner)).drop("_blk", "_blk_off"))

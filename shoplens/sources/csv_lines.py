@@ -2,9 +2,9 @@
 
 Each ``file_name`` is one CSV file; its text is the lines joined by line
 breaks in ``line_no`` order. A quoted field may hold a line break, so a record
-continues while the number of quote characters seen so far in the file is
-odd. Records are reassembled with a blocked running count per file, so even
-one huge file spreads over many tasks, then parsed by Spark's own CSV
+continues while a line ends inside a quoted field; only a quote at the start of a
+field opens one. Records are reassembled with blocked running values per file, so
+even one huge file spreads over many tasks, then parsed by Spark's own CSV
 parser (``from_csv``) as text, and typed by the export's rules: empty, 'NA'
 and 'null' are missing, and integers may carry spaces or a zero fraction.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.prefix import running_sum
+from shoplens.functions.prefix import running_max, running_sum
 from shoplens.session import apply_job_settings
 from shoplens.sources.tables import read_table
 
@@ -27,17 +27,33 @@ BOM = "\ufeff"
 REPLACEMENT = "\ufffd"
 
 
+# A line that starts at a field and ends inside a quoted one: whole fields, each with
+# its comma, then an opening quote that nothing closes.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}"[^,]*+|(?!")[^,]*+),)*+{_QUOTED}$'
+
+
 def assemble_records(lines: DataFrame) -> DataFrame:
     """(file_name, record_no, record) with the header record removed.
 
     ``record_no`` counts the records after the header from 1. A leading
     byte-order mark of the file is not part of the header.
     """
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+    # Where a line ends, given that it starts outside or inside a quoted field.
+    from_outside = F.col("line").rlike(ENDS_IN_QUOTES).cast("long")
+    from_inside = F.concat(F.lit('"'), "line").rlike(ENDS_IN_QUOTES).cast("long")
     base = lines.dropDuplicates(["file_name", "line_no"]).select(
-        "file_name", "line_no", "line", quotes.alias("_q"))
-    with_before = running_sum(base, "file_name", "line_no", "_q", "_before", inclusive=False)
-    starts = with_before.withColumn("_starts", (F.col("_before") % 2 == 0).cast("long"))
+        "file_name", "line_no", "line", from_outside.alias("_out"), from_inside.alias("_in"))
+    # Some lines turn the state over, others end in one state whatever came before. The
+    # state is thus that of the last such line, turned over as often as lines since do.
+    turned = running_sum(base.withColumn("_turns", (F.col("_out") > F.col("_in")).cast("long")),
+                         "file_name", "line_no", "_turns", "_turned")
+    fixed = turned.withColumn("_fixed", F.when(
+        F.col("_out") == F.col("_in"),
+        F.col("line_no") * 2 + (F.col("_out") + F.col("_turned")) % 2).otherwise(0))
+    known = running_max(fixed, "file_name", "line_no", "_fixed", "_last", inclusive=False)
+    inside = (F.col("_last") + F.col("_turned") - F.col("_turns")) % 2
+    starts = known.withColumn("_starts", (inside == 0).cast("long"))
     parts = running_sum(starts, "file_name", "line_no", "_starts", "_rec")
     records = (parts.groupBy("file_name", "_rec")
                .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
