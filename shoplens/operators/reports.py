@@ -106,6 +106,14 @@ def category_cross(wide: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", "category_path", "orders", "avg_price", "avg_quantity")
 
 
+def category_revenue(orders: DataFrame) -> DataFrame:
+    """Orders, units, revenue and their means per top-level category."""
+    return (orders.where(F.col("category_l1").isNotNull()).groupBy("category_l1")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
+                 F.avg("quantity").alias("mean_quantity"), F.sum("total_amount").alias("revenue"),
+                 F.avg("total_amount").alias("mean_amount")))
+
+
 def category_pivot(wide: DataFrame, values: Sequence[str] = ("quantity",),
                    key: str = "category_id") -> DataFrame:
     """Count, sum and mean of each value column per non-null key."""

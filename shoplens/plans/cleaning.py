@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.timefeatures import add_time_parts
 from shoplens.operators.cleaning import PACKAGE_RULES, cleaning_audit
+from shoplens.operators.quarantine import removed_records
 from shoplens.plans.base import clean_table, raw_table
 from shoplens.session import apply_job_settings, layer_path
 from shoplens.sources import tables as tbl
@@ -150,3 +151,18 @@ def cleaning_job(spark: SparkSession, data_dir: str, clean_root: str | None = No
     counts = [(name, tbl.read_table(spark, data_dir, name, with_position=False),
                spark.read.parquet(paths[name])) for name in tbl.SHOP_TABLES]
     return cleaning_audit(counts)
+
+
+def quarantine_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Set aside every record that package cleaning removes, for its owner to correct.
+
+    Writes the removed rows of each table with all their columns and the reason;
+    returns table, id and reason of all of them.
+    """
+    out = None
+    for name in tbl.SHOP_TABLES:
+        path = layer_path(spark, "quarantine", name, root=root, data_dir=data_dir)
+        write_layer(removed_records(raw_table(spark, data_dir, name), name), path)
+        part = spark.read.parquet(path).select(F.lit(name).alias("table"), "id", "reason")
+        out = part if out is None else out.unionByName(part)
+    return out

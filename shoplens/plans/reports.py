@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import reports as rep
-from shoplens.plans.base import order_wide_table, raw_table
+from shoplens.operators.skew import salted_left_join
+from shoplens.plans.base import clean_table, order_wide_table
 from shoplens.sources.tables import read_table
 
 
@@ -49,6 +51,15 @@ def category_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.category_cross(order_wide_table(spark, data_dir, ("products",)), 10)
 
 
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue of clean orders per top-level category."""
+    listings = clean_table(spark, data_dir, "products").select(
+        F.col("id").alias("listing_id"), "category_l1")
+    orders = salted_left_join(clean_table(spark, data_dir, "purchases"), listings,
+                              "product_id", "listing_id", "id")
+    return rep.category_revenue(orders)
+
+
 def category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum and mean of quantity per category id."""
     return rep.category_pivot(order_wide_table(spark, data_dir, ("products",)))
@@ -88,9 +99,4 @@ def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product over clean orders: buyers, repeat buyers and the repeat share."""
-    from shoplens.plans.base import clean_table
     return rep.repeat_buyers(clean_table(spark, data_dir, "purchases"))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           ("DataFrame", "SparkSession", "rep", "order_wide_table", "raw_table", "read_table")]
