@@ -1,6 +1,6 @@
 """Stupid-backoff scores of documents under a bigram model of their own corpus.
 
-The model's vocabulary is the most frequent words; all others count as one unknown
+The model's vocabulary is its most frequent words; all others count as one unknown
 word. Word pairs are exploded per document and dealt to buckets by a hash of the
 pair. Each bucket holds the whole count table of its pairs beside the documents'
 pairs, so the join is local; the bucket's scores are then summed per document.
@@ -44,7 +44,11 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def count_words(docs: DataFrame, size: int = VOCABULARY_WORDS) -> Vocabulary:
-    """Count all words of all texts and keep the ``size`` most frequent as vocabulary."""
+    """Count all words of all texts and keep the most frequent as vocabulary.
+
+    These are the words above the lowest frequency that leaves at most ``size`` of them,
+    so words of equal frequency are in or out together.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -57,7 +61,15 @@ def count_words(docs: DataFrame, size: int = VOCABULARY_WORDS) -> Vocabulary:
                .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
     texts = docs.count()
     total, kinds = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = counted.orderBy(F.desc("n"), "word").limit(size).collect()
+    # One row per frequency: few, since most words share the low ones.
+    sizes = counted.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n"))
+    least, taken = 0, 0
+    for row in sizes.toLocalIterator():
+        taken += row["words"]
+        if taken > size:
+            least = row["n"]
+            break
+    known = counted.where(F.col("n") > least).orderBy("word").collect()
     counts = np.zeros(_FIRST_WORD + len(known))
     counts[_FIRST_WORD:] = [row["n"] for row in known]
     counts[_UNKNOWN] = total - counts.sum()
