@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from shoplens.operators.quarantine import removed_records
 from shoplens.plans.base import clean_table, raw_table
 from shoplens.session import apply_job_settings, layer_path
 from shoplens.sources import tables as tbl
-from shoplens.sources.layers import write_layer
+from shoplens.sources.layers import mark_complete, write_layer
 
 
 def clean_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,17 +142,33 @@ def write_clean_layer(spark: SparkSession, data_dir: str, clean_root: str,
     return paths
 
 
-def cleaning_job(spark: SparkSession, data_dir: str, clean_root: str | None = None) -> DataFrame:
+def clean_layer_store(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    """Folder of all versions of the clean layer, the same in every session."""
+    return layer_path(spark, "clean", root=root, data_dir=data_dir, lasting=True)
+
+
+def publish_clean_layer(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    """Write a new version of the clean layer and record it once all tables are there.
+
+    A stopped run leaves no record, so its tables are never mixed with others'.
+    """
+    store = clean_layer_store(spark, data_dir, root)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_clean_layer(spark, data_dir, f"{store}/{version}")
+    mark_complete(spark, store, version)
+    return f"{store}/{version}"
+
+
+def cleaning_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean the raw tables by the package rules, write the clean layer, return the audit.
 
     The audit counts the raw tables and the written clean folders, so it never
     recomputes the cleaning.
     """
     apply_job_settings(spark)
-    clean_root = clean_root or layer_path(spark, "clean", data_dir=data_dir)
-    paths = write_clean_layer(spark, data_dir, clean_root)
+    clean_root = publish_clean_layer(spark, data_dir, root)
     counts = [(name, tbl.read_table(spark, data_dir, name, with_position=False),
-               spark.read.parquet(paths[name])) for name in tbl.SHOP_TABLES]
+               spark.read.parquet(f"{clean_root}/{name}")) for name in tbl.SHOP_TABLES]
     return cleaning_audit(counts)
 
 

@@ -87,14 +87,28 @@ def storage_root(spark: SparkSession) -> str:
     return f"{base}/shoplens/{run_id}"
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """Root folder for layers that a later session must find again after a stop.
+
+    The output folder when set, else a fixed folder below the configured
+    checkpoint directory. A local session with neither has only its own storage.
+    """
+    explicit = spark.conf.get(OUTPUT_ROOT_CONF, None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if explicit or not configured:
+        return storage_root(spark)
+    return f"{configured.rstrip('/')}/shoplens-layers"
+
+
 def layer_path(spark: SparkSession, *parts: str, root: str | None = None,
-               data_dir: str | None = None) -> str:
+               data_dir: str | None = None, lasting: bool = False) -> str:
     """Path of a named layer or output below the storage root.
 
     With ``data_dir`` the layers of each source dataset get their own folder,
-    so a job never reuses a layer written from other input.
+    so a job never reuses a layer written from other input. ``lasting`` layers
+    are found again by later sessions.
     """
-    base = (root or storage_root(spark)).rstrip("/")
+    base = (root or (lasting_root if lasting else storage_root)(spark)).rstrip("/")
     if data_dir is not None and root is None:
         digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
         base = f"{base}/data-{digest}"

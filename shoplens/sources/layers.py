@@ -35,10 +35,19 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def layer_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Spark output (its _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(hconf)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+def mark_complete(spark: SparkSession, store: str, version: str) -> None:
+    """Record that all tables of ``store/version`` are written."""
+    fs, path = _file_system(spark, f"{store}/_complete/{version}")
+    fs.create(path, True).close()
+
+
+def latest_complete(spark: SparkSession, store: str) -> str | None:
+    """The folder of the newest complete version of a layer, if there is one."""
+    fs, path = _file_system(spark, f"{store}/_complete")
+    versions = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return f"{store}/{max(versions)}" if versions else None
+
+
+def _file_system(spark: SparkSession, path: str):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where

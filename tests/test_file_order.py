@@ -164,12 +164,12 @@ def test_exact_sample_sizes(spark, sf001):
 
 
 def test_cleaning_audit_laws(spark, sf0001, tmp_path):
-    from shoplens.session import layer_path
+    from shoplens.sources.layers import latest_complete
     spark.conf.set("spark.shoplens.outputDir", "file://" + str(tmp_path))
     try:
         audit = {r.table: r for r in cleaning.cleaning_job(spark, sf0001).collect()}
         again = {r.table: r for r in cleaning.cleaning_job(spark, sf0001).collect()}
-        clean_root = layer_path(spark, "clean", data_dir=sf0001)
+        clean_root = latest_complete(spark, cleaning.clean_layer_store(spark, sf0001))
     finally:
         spark.conf.unset("spark.shoplens.outputDir")
     for name in ("users", "products", "browses", "purchases"):
@@ -215,3 +215,29 @@ def test_repeat_buyers(spark, sf001):
         g = got[int(pid)]
         assert (g.buyers, g.repeat_buyers) == (r["buyers"], r["repeat"])
         assert math.isclose(g.repeat_rate, r["repeat"] / r["buyers"])
+
+
+def test_stopped_run_resumes_from_the_clean_layer(spark, odd, tmp_path):
+    """A later session finds the clean layer although the raw tables are gone."""
+    import shutil
+
+    from shoplens.plans import features
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("users", "products", "browses", "purchases"):
+        shutil.copyfile(f"{odd}/{name}.parquet", data / f"{name}.parquet")
+    first, later = spark.newSession(), spark.newSession()
+    for session in (first, later):
+        session.conf.set("spark.shoplens.outputDir", f"file://{tmp_path}/shared")
+    want = rows_of(features.feature_job(first, str(data)))
+    data.rename(tmp_path / "moved")
+    assert rows_of(features.resume_feature_job(later, str(data))) == want
+
+
+def test_lasting_layers_lie_below_the_configured_checkpoint_folder():
+    from types import SimpleNamespace
+
+    from shoplens.session import lasting_root
+    settings = {"spark.checkpoint.dir": "hdfs://shared/checkpoints/"}
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: settings.get(key, default)))
+    assert lasting_root(session) == "hdfs://shared/checkpoints/shoplens-layers"
