@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import reports as rep
+from shoplens.operators import visits
 from shoplens.operators.skew import salted_left_join
 from shoplens.plans.base import clean_table, order_wide_table
 from shoplens.sources.tables import read_table
@@ -100,3 +101,9 @@ def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product over clean orders: buyers, repeat buyers and the repeat share."""
     return rep.repeat_buyers(clean_table(spark, data_dir, "purchases"))
+
+
+def browse_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every user over clean page views, with the orders they led to."""
+    return visits.browse_sessions(clean_table(spark, data_dir, "browses"),
+                                  clean_table(spark, data_dir, "purchases"))
