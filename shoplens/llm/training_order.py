@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.permutation import permute
+from shoplens.llm.quality import bound
 from shoplens.llm.tokenizer import default_rank_file, encode_text, load_encoding
 
 SEQUENCE_TOKENS = 2_048
@@ -105,8 +106,10 @@ def read_index(spark: SparkSession, folder: str,
     before = F.sum("records").over(Window.orderBy("shard")) - F.col("records")
     sizes = files.select("shard", (F.col("length") / step).cast("bigint").alias("records"))
     offsets = sizes.select("shard", before.alias("first_slot"))  # one row per shard
-    checked = files.select("shard", F.transform(records, lambda at: F.crc32(
-        F.substring("content", at * step + 1, F.lit(step - 1)))).alias("checksums"))
+    # Bound once: a column's bytes are copied each time that they are looked at.
+    checked = files.select("shard", bound(F.col("content"), lambda content: F.transform(
+        records, lambda at: F.crc32(F.substring(content, at * step + 1, F.lit(step - 1)))))
+        .alias("checksums"))
     return (checked.select("shard", F.posexplode("checksums").alias("record", "crc32"))
             .join(F.broadcast(offsets), "shard")
             .select((F.col("first_slot") + F.col("record")).alias("slot"), "shard",
