@@ -92,7 +92,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     urls = urls.select("page_id", "host", "path",
                        F.concat(sort_key(F.col("host")), F.lit("/"), "spread").alias("key"),
                        "spread")
-    sample = sorted(row["key"] for row in urls.orderBy("spread").select("key")
+    # Drawn by another digest than the one that orders the pages of a host.
+    sample = sorted(row["key"] for row in urls.orderBy(F.xxhash64("spread")).select("key")
                     .limit(_SAMPLE_PER_RANGE * ranges).collect())
     bounds = sample[_SAMPLE_PER_RANGE::_SAMPLE_PER_RANGE]
 
