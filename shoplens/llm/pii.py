@@ -84,7 +84,8 @@ _TO_LATIN = {ord(odd): plain for odd, plain in _LOOK_ALIKES.items()}
 _TO_LATIN |= {code: chr(code - 0xFEE0) for code in range(0xFF01, 0xFF5F)}
 _TO_LATIN |= {code: str(int(chr(code))) for code in range(0x80, 0x1FC00)
               if chr(code).isdecimal()}
-_LOOK_ALIKE_CHARS = frozenset(map(chr, _TO_LATIN))
+# The last three equal i and s when case is ignored.
+_TELLING_CHARS = frozenset(map(chr, _TO_LATIN)) | set("ıİſ")
 
 # The digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_WORDS = {word: str(value % 10) for value, word in enumerate(
@@ -93,7 +94,6 @@ _DIGIT_WORDS = {word: str(value % 10) for value, word in enumerate(
     "zéro un deux trois quatre cinq six sept huit neuf "
     "cero uno dos tres cuatro cinco seis siete ocho nueve".split())}
 _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
-_SPELLED_RUN = re.compile(rf"\b{_WORD}[ -]+{_WORD}[ -]+{_WORD}\b", re.I)
 
 _DOT = r"(?:\s{0,3}[\[({]\s?(?:dot|punkt|point|punto|\.)\s?[\])}]\s{0,3}|\s{1,3}(?:dot|punkt|punto)\s{1,3})"
 _BOXED_AT = r"\s{0,3}[\[({]\s?(?:at|ät|arobase|arroba|@)\s?[\])}]\s{0,3}"
@@ -102,7 +102,9 @@ _ENDINGS = "com|net|org|edu|gov|info|io|eu|uk|de|fr|es"
 _BARE_AT = (rf"\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{0,3}}"
             rf"{_DOT}(?:{_ENDINGS})\b)")
 _WRITTEN_OUT = re.compile(rf"(?P<at>{_BOXED_AT}|{_BARE_AT})|(?P<dot>{_DOT})", re.I)
-_HAS_BOXED_AT = re.compile(r"[\[({]\s?(?:at|ät|arobase|arroba|@)\s?[\])}]", re.I)
+_BOXED = re.compile(
+    r"[\[({]\s?(?:at|ät|arobase|arroba|@|dot|punkt|point|punto|\.)\s?[\])}]", re.I)
+_TOKEN = re.compile(r"\w+")
 _TELLING_WORDS = frozenset(_DIGIT_WORDS) | {"dot", "punkt", "punto"}
 _DISGUISE = re.compile(
     rf"{_WRITTEN_OUT.pattern}|(?P<plus>\bplus\s(?={_WORD}\b))"
@@ -153,12 +155,10 @@ def undo_disguises(text: str) -> Rewritten:
 
 
 def looks_disguised(text: str) -> bool:
-    """Cheap test that lets most texts skip the rewriting."""
-    told = _TELLING_WORDS.intersection(text.lower().replace("-", " ").split())
-    return bool(told - _DIGIT_WORDS.keys()
-                or told and _SPELLED_RUN.search(text)
-                or _HAS_BOXED_AT.search(text)
-                or not text.isascii() and not _LOOK_ALIKE_CHARS.isdisjoint(set(text)))
+    """Cheap test that lets most texts skip the rewriting; true for all that it changes."""
+    return bool(_BOXED.search(text)
+                or not text.isascii() and not _TELLING_CHARS.isdisjoint(text)
+                or not _TELLING_WORDS.isdisjoint(_TOKEN.findall(text.lower())))
 
 
 def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
