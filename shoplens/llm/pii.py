@@ -97,10 +97,24 @@ _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
 
 _DOT = r"(?:\s{0,3}[\[({]\s?(?:dot|punkt|point|punto|\.)\s?[\])}]\s{0,3}|\s{1,3}(?:dot|punkt|punto)\s{1,3})"
 _BOXED_AT = r"\s{0,3}[\[({]\s?(?:at|ät|arobase|arroba|@)\s?[\])}]\s{0,3}"
-# A bare "at" is prose unless written-out dots lead to a common top-level domain.
+# A bare "at" is prose unless written-out dots lead to a top-level domain. Many of these
+# are everyday words too, so "at the dot in" is prose where "at firma dot in" is not.
 _ENDINGS = "com|net|org|edu|gov|info|io|eu|uk|de|fr|es"
-_BARE_AT = (rf"\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{0,3}}"
-            rf"{_DOT}(?:{_ENDINGS})\b)")
+_MORE_ENDINGS = "|".join(
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs "
+    "bt bw by bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz dj dk dm do dz ec ee eg "
+    "er et fi fj fk fm fo ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu "
+    "id ie il im in iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls "
+    "lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng "
+    "ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc "
+    "sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt "
+    "tv tw tz ua ug us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw "
+    "app asia biz blog cat cloud dev int jobs mil mobi museum name online pro shop site store tech "
+    "tel travel xyz".split())
+_BEFORE_NOUN = "a|an|the|this|that|each|every|any|one|my|your|his|her|its|our|their|which"
+_BARE_AT = (rf"\s{{1,3}}at\s{{1,3}}(?!(?:{_BEFORE_NOUN}){_DOT}(?:{_MORE_ENDINGS})\b)"
+            rf"(?=[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{0,3}}"
+            rf"{_DOT}(?:{_ENDINGS}|{_MORE_ENDINGS})\b)")
 _WRITTEN_OUT = re.compile(rf"(?P<at>{_BOXED_AT}|{_BARE_AT})|(?P<dot>{_DOT})", re.I)
 _BOXED = re.compile(
     r"[\[({]\s?(?:at|ät|arobase|arroba|@|dot|punkt|point|punto|\.)\s?[\])}]", re.I)
