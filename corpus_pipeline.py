@@ -20,9 +20,15 @@ from shoplens.session import storage_root
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told; name the language where it was missing."""
+    """Drop documents whose language cannot be told; name the language where it was missing.
+
+    Without labels to learn from, only texts without a letter go and no language is named.
+    """
     limit_text_batches(spark)
-    told = language.identify(F.col("text"), language.train_on(docs))
+    model = language.train_on(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = language.identify(F.col("text"), model)
     judged = docs.select(F.struct("*").alias("document"), told.alias("told"))
     known = judged.where(F.col("told.lang") != language.UNDETERMINED)
     return known.select(F.col("document").withField(
