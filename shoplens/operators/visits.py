@@ -19,8 +19,10 @@ def _carry(events: DataFrame, value: Column, out: str, last: int = 0) -> DataFra
     days = marked.groupBy("user_id", "day").agg(F.max("_value").alias("_day_value"))
     earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, -1)
-    same_day = Window.partitionBy("user_id", "day").orderBy("at", "is_order").rowsBetween(
-        Window.unboundedPreceding, last)
+    same_day = Window.partitionBy("user_id", "day").orderBy("at", "is_order")
+    # Views at the same time count together, whichever of them is read first.
+    same_day = (same_day.rowsBetween(Window.unboundedPreceding, last) if last
+                else same_day.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     before = days.select("user_id", "day", F.max("_day_value").over(earlier).alias("_before"))
     return (marked.join(before, ["user_id", "day"])
             .withColumn(out, F.coalesce(F.max("_value").over(same_day), "_before"))
