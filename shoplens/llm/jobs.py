@@ -1,7 +1,8 @@
 """Named corpus jobs: each takes (spark, data_dir) and returns a DataFrame.
 
 A data folder holds the tables ``documents`` (doc_id, text, lang, source),
-``pages`` (page_id, url) and ``benchmark`` (item_id, text) as Parquet.
+``pages`` (page_id, url), ``embeddings`` (vec_id, embedding, label) and ``benchmark``
+(item_id, text) as Parquet.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import (contamination, language, ngram_model, pii, quality, sharding, simhash,
-                          tokenizer, training_order, urls)
+from shoplens.llm import (contamination, infilling, language, ngram_model, pii, quality,
+                          repetition, sharding, simhash, tokenizer, training_order, urls, vectors)
 from shoplens.llm.batches import limit_text_batches
 from shoplens.session import storage_root
 
@@ -83,3 +84,19 @@ def write_training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{storage_root(spark)}/training-order-{uuid.uuid4().hex[:12]}"
     training_order.write_shards(read(spark, data_dir, "documents"), folder)
     return training_order.read_index(spark, folder)
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every document in three and move the middle to the end, with digests of the result."""
+    return infilling.infilling_digests(read(spark, data_dir, "documents"))
+
+
+def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of the same label whose cosine is at least 0.98."""
+    return vectors.near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def find_repetition(docs: DataFrame) -> DataFrame:
+    """Passages of the documents that repeat the same words over and over."""
+    limit_text_batches(docs.sparkSession)
+    return repetition.run_digests(docs)

@@ -4,7 +4,9 @@ Each executor process loads the rank file once and encodes whole texts with
 tiktoken. Texts longer than :data:`CHUNK_CHARS` are cut where the split pattern
 always ends a match (before a space or line feed that follows a character that
 is not white space), so the ids are those of the uncut text while the regular
-expression never sees more than one chunk plus one word.
+expression never sees more than one chunk plus one word. White space that goes on
+longer than a chunk is one match but for its last character, and is encoded as such:
+the library's regular expression gives up on a million characters of it.
 
 Ids travel as packed little-endian unsigned 32-bit integers (a binary column),
 a quarter of the cost of an array column between the JVM and Python.
@@ -28,7 +30,11 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 CHUNK_CHARS = 65_536
+# Matches a whole piece, white space included, where SPLIT_PATTERN would look ahead.
+_ONE_PIECE = r"(?s).+"
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+# The characters that \s stands for in SPLIT_PATTERN.
+_WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def default_rank_file() -> str:
@@ -36,12 +42,12 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-@lru_cache(maxsize=2)
-def load_encoding(rank_file: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def load_encoding(rank_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding of a local rank file, without special tokens."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT_PATTERN,
+    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=pattern,
                              mergeable_ranks=ranks, special_tokens={})
 
 
@@ -57,10 +63,27 @@ def safe_chunks(text: str, chunk: int = CHUNK_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str | None) -> bytes:
+def split_long_space(text: str, longest: int = CHUNK_CHARS) -> Iterator[tuple[str, bool]]:
+    """Parts of a text, each with whether it is one match of more than ``longest`` white spaces."""
+    start = 0
+    if len(text) > longest:
+        for run in re.finditer(f"[{_WHITE_SPACE}]{{{longest + 1},}}", text):
+            # The last white space before a word belongs to what follows.
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            yield text[start:run.start()], False
+            yield text[run.start():end], True
+            start = end
+    yield text[start:], False
+
+
+def encode_text(rank_file: str, text: str | None) -> bytes:
     """Packed ids of one whole text; a null text has none."""
-    return b"".join(encoding.encode_to_numpy(part).astype("<u4").tobytes()
-                    for part in safe_chunks(text or ""))
+    ids = []
+    for part, is_piece in split_long_space(text or ""):
+        encoding = load_encoding(rank_file, _ONE_PIECE if is_piece else SPLIT_PATTERN)
+        ids += [encoding.encode_to_numpy(chunk).astype("<u4").tobytes()
+                for chunk in ([part] if is_piece else safe_chunks(part))]
+    return b"".join(ids)
 
 
 def decode_ids(encoding: tiktoken.Encoding, ids: bytes | None) -> bytes:
@@ -77,8 +100,7 @@ def encode(text: Column, rank_file: str | None = None) -> Column:
 
     @F.pandas_udf("binary")
     def token_ids(texts: pd.Series) -> pd.Series:
-        encoding = load_encoding(path)
-        return pd.Series([encode_text(encoding, t) for t in texts], dtype=object)
+        return pd.Series([encode_text(path, t) for t in texts], dtype=object)
 
     # Marked so that the optimizer does not encode again for each use of the ids.
     return token_ids.asNondeterministic()(text)
@@ -107,7 +129,7 @@ def encode_and_decode(text: Column, rank_file: str | None = None) -> Column:
     @F.pandas_udf("ids binary, decoded binary")
     def round_trip(texts: pd.Series) -> pd.DataFrame:
         encoding = load_encoding(path)
-        ids = [encode_text(encoding, text) for text in texts]
+        ids = [encode_text(path, text) for text in texts]
         return pd.DataFrame({"ids": ids, "decoded": [decode_ids(encoding, own) for own in ids]})
 
     return round_trip.asNondeterministic()(text)

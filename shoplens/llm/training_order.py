@@ -60,12 +60,11 @@ def write_shards(docs: DataFrame, folder: str, sequence_tokens: int = SEQUENCE_T
     shards = -(-total // shard_text_bytes) or 1
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(path)
         first, made, rest = TaskContext.get().partitionId() * room, 0, b""
         end, size = np.uint16(separator).tobytes(), 2 * sequence_tokens
         for batch in batches:
             for text in batch["text"]:
-                ids = np.frombuffer(encode_text(encoding, text), "<u4").astype("<u2")
+                ids = np.frombuffer(encode_text(path, text), "<u4").astype("<u2")
                 rest += ids.tobytes() + end
                 if len(rest) >= size:
                     whole = [rest[at:at + size] for at in range(0, len(rest) - size + 1, size)]
