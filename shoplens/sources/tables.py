@@ -65,6 +65,8 @@ SHOP_SCHEMAS: dict[str, T.StructType] = {
 }
 
 SHOP_TABLES = ("users", "products", "browses", "purchases")
+# Columns that join the tables; every export must have them.
+KEY_COLUMNS = ("id", "user_id", "product_id")
 
 
 class MissingTableError(FileNotFoundError):
@@ -93,16 +95,24 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in doubles})
 
 
-def _conform(df: DataFrame, name: str, path: str) -> DataFrame:
+def check_columns(present: list[str], name: str, path: str, partial: bool = False) -> None:
+    """Raise an error naming declared columns that a table lacks; only keys if ``partial``."""
+    declared = [c for c in declared_columns(name) if not partial or c in KEY_COLUMNS]
+    missing = [c for c in declared if c not in present]
+    if missing:
+        raise ValueError(f"table {name} at {path} lacks {'key' if partial else 'declared'} "
+                         f"columns {missing}")
+
+
+def _conform(df: DataFrame, name: str, path: str, partial: bool) -> DataFrame:
     schema = SHOP_SCHEMAS.get(name)
     if schema is None:
         return df
-    present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
-        raise ValueError(f"table {name} at {path} lacks declared columns {missing}")
+    check_columns(df.columns, name, path, partial)
     casts = {}
     for field in schema.fields:
+        if field.name not in df.columns:
+            continue
         actual = df.schema[field.name].dataType
         if actual != field.dataType:
             casts[field.name] = F.col(field.name).cast(field.dataType)
@@ -110,12 +120,14 @@ def _conform(df: DataFrame, name: str, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *,
-               with_position: bool = True, nan_as_null: bool = False) -> DataFrame:
+               with_position: bool = True, nan_as_null: bool = False,
+               partial: bool = False) -> DataFrame:
     """Read one raw table with its declared column types.
 
     Declared columns come first in declared order; unknown extra columns pass
     through after them. A missing table raises :class:`MissingTableError`
-    naming it.
+    naming it. A ``partial`` table may lack any declared column but its keys. An imported
+    table brings its row positions along.
     """
     path = table_path(data_dir, name)
     try:
@@ -124,13 +136,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *,
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingTableError(f"missing table '{name}': {path}") from exc
         raise
-    df = _conform(raw, name, path)
+    imported = ORDER_COLS[0] in raw.columns
+    if imported and not with_position:
+        raw = drop_position(raw)
+    df = _conform(raw, name, path, partial)
     if name in SHOP_SCHEMAS:
-        declared = declared_columns(name)
+        declared = [c for c in declared_columns(name) if c in df.columns]
         df = df.select(*declared, *[c for c in df.columns if c not in declared])
     if nan_as_null:
         df = nan_to_null(df)
-    if with_position:
+    if with_position and not imported:
         df = df.withColumns({
             "_src_file": F.col("_metadata.file_path"),
             "_src_row": F.col("_metadata.row_index"),
