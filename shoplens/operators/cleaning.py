@@ -45,6 +45,16 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return df.dropDuplicates(cols)
 
 
+# Columns that the notebook rules look at after the first record of each id is found. A
+# table that lacks one of them skips the rule.
+NOTEBOOK_CHECKS = {"users": ("age",), "products": ("price", "sales"), "browses": ("created_at",)}
+
+
+def absent_columns(df: DataFrame, table: str) -> list[str]:
+    """Columns of the table's notebook rule that it lacks."""
+    return [c for c in NOTEBOOK_CHECKS.get(table, ()) if c not in df.columns]
+
+
 def clean_users(users: DataFrame, min_age: int = 0, max_age: int = 120) -> DataFrame:
     """Package rule: first record per id, then gender and age present, age in range."""
     first = first_per_key(users, ["id"])
@@ -55,7 +65,7 @@ def clean_users(users: DataFrame, min_age: int = 0, max_age: int = 120) -> DataF
 def clean_users_notebook(users: DataFrame, min_age: int = 0, max_age: int = 100) -> DataFrame:
     """Notebook rule: first record per id, then age present and within 0..100."""
     first = first_per_key(users, ["id"])
-    if "age" not in users.columns:
+    if absent_columns(users, "users"):
         return first
     return first.where(F.col("age").isNotNull() & F.col("age").between(min_age, max_age))
 
@@ -70,7 +80,7 @@ def clean_products(products: DataFrame) -> DataFrame:
 def clean_products_notebook(products: DataFrame) -> DataFrame:
     """Notebook rule: first record per id, then price > 0 and sales >= 0."""
     first = first_per_key(products, ["id"])
-    if "price" not in products.columns or "sales" not in products.columns:
+    if absent_columns(products, "products"):
         return first
     return first.where(present("price") & (F.col("price") > 0)
                        & F.col("sales").isNotNull() & (F.col("sales") >= 0))
@@ -93,8 +103,9 @@ def clean_browses(browses: DataFrame) -> DataFrame:
 
 def clean_browses_notebook(browses: DataFrame) -> DataFrame:
     """Notebook rule: keys and time present, then one row per fully equal group."""
-    kept = browses.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
-                         & F.col("created_at").isNotNull())
+    kept = browses.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    if not absent_columns(browses, "browses"):
+        kept = kept.where(F.col("created_at").isNotNull())
     return distinct_rows(kept)
 
 

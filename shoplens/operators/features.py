@@ -15,7 +15,7 @@ crosses the network row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.timefeatures import add_time_parts
@@ -100,6 +100,11 @@ EVENTS_COLUMNS = [
 ]
 
 
+def _those_present(df: DataFrame, **names: str) -> list[Column]:
+    """The columns that ``df`` has, each under its new name."""
+    return [F.col(old).alias(new) for old, new in names.items() if old in df.columns]
+
+
 def wide_table_events(purchases: DataFrame, users: DataFrame, products: DataFrame,
                       browses: DataFrame, with_ids: bool = False,
                       hot: DataFrame | None = None) -> DataFrame:
@@ -107,26 +112,29 @@ def wide_table_events(purchases: DataFrame, users: DataFrame, products: DataFram
 
     A purchase without a matching browse gives one row with null browse
     columns; null keys never match. With ``with_ids`` the purchase id
-    (``order_id``) and matched browse id (``browse_id``) lead the columns.
+    (``order_id``) and matched browse id (``browse_id``) lead the columns. Columns that
+    a clean table lacks, other than ids, are left out.
 
     The browse join multiplies rows per (user, product) pair. Both sides are
     shuffled on the pair, and pairs with very many orders are salted.
     """
-    orders = add_time_parts(
-        purchases.select(F.col("id").alias("order_id"), "user_id", "product_id",
-                         "quantity", "total_amount", "status", "created_at"),
-        "created_at", "order", ("hour", "month"))
-    user_dim = users.select(F.col("id").alias("_user_key"), "gender", "age", "city",
-                            F.col("tags").alias("user_tags"),
-                            F.col("created_at").alias("registered_at"))
-    product_dim = products.select(F.col("id").alias("_product_key"), "name", "category_id",
-                                  "category_path", "category_l1", "price", "sales",
-                                  F.col("tags").alias("product_tags"), "listed_at")
-    events = add_time_parts(
-        browses.select(F.col("id").alias("browse_id"), F.col("user_id").alias("_b_user"),
-                       F.col("product_id").alias("_b_product"), "duration",
-                       F.col("created_at").alias("browse_time")),
-        "browse_time", "browse", ("hour",))
+    orders = purchases.select(F.col("id").alias("order_id"), "user_id", "product_id", *_those_present(
+        purchases, quantity="quantity", total_amount="total_amount", status="status",
+        created_at="created_at"))
+    if "created_at" in orders.columns:
+        orders = add_time_parts(orders, "created_at", "order", ("hour", "month"))
+    user_dim = users.select(F.col("id").alias("_user_key"), *_those_present(
+        users, gender="gender", age="age", city="city", tags="user_tags", created_at="registered_at"))
+    product_dim = products.select(F.col("id").alias("_product_key"), *_those_present(
+        products, name="name", category_id="category_id", category_path="category_path",
+        category_l1="category_l1", price="price", sales="sales", tags="product_tags",
+        listed_at="listed_at"))
+    events = browses.select(
+        F.col("id").alias("browse_id"), F.col("user_id").alias("_b_user"),
+        F.col("product_id").alias("_b_product"),
+        *_those_present(browses, duration="duration", created_at="browse_time"))
+    if "browse_time" in events.columns:
+        events = add_time_parts(events, "browse_time", "browse", ("hour",))
     hot_cols, hot_pairs = hot if hot is not None else hot_order_keys(orders)
     wide = salted_left_join(orders, user_dim, "user_id", "_user_key", "order_id", hot_cols)
     wide = salted_left_join(wide, product_dim, "product_id", "_product_key", "order_id",
@@ -136,4 +144,4 @@ def wide_table_events(purchases: DataFrame, users: DataFrame, products: DataFram
         events.withColumn("_b_pair", pair_key("_b_user", "_b_product", "_b_pair")),
         "_pair", "_b_pair", "order_id", hot_pairs)
     cols = (["order_id", "browse_id"] if with_ids else []) + EVENTS_COLUMNS
-    return wide.select(*cols)
+    return wide.select(*[c for c in cols if c in wide.columns])

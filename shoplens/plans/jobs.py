@@ -47,35 +47,42 @@ def clean_export_bom(spark: SparkSession, data_dir: str, root: str | None = None
     return read_csv_export(spark, path, SHOP_SCHEMAS["users"])
 
 
-def report_tables(wide: DataFrame, segmented: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every report of the wide order table; the tag terms need the item cuts."""
-    hourly = rep.hourly_orders(wide)
-    dense = rep.hourly_orders_dense(hourly)
-    out = {
-        "describe_numeric": rep.describe_numeric(wide, rep.NUMERIC_WIDE_COLUMNS),
-        "category_top": rep.category_top(wide, 15),
-        "hourly_orders_dense": dense,
-        "peak_hour": rep.peak_hour(dense),
-        "category_cross": rep.category_cross(wide, 10),
-    }
-    if segmented is not None:
-        out["tag_term_weights"] = tg.tag_term_weights(wide, segmented, 100)
-    return out
+def _tag_terms(wide: DataFrame, dictionary_dir: str) -> DataFrame:
+    items = tg.distinct_items(wide.where(F.col("tags_prod").isNotNull())
+                              .select(F.col("tags_prod").alias("tags")).distinct())
+    return tg.tag_term_weights(wide, segmented_items(wide.sparkSession, dictionary_dir, items), 100)
+
+
+# Reports of a wide order table: the columns each one needs, and how it is made from the
+# table and the folder of the tag dictionary.
+REPORTS = {
+    "describe_numeric": ((), lambda wide, words: rep.describe_numeric(wide)),
+    "category_top": (("category_path",), lambda wide, words: rep.category_top(wide, 15)),
+    "hourly_orders_dense": (("order_hour",), lambda wide, words: rep.hourly_orders_dense(
+        rep.hourly_orders(wide))),
+    "peak_hour": (("order_hour",), lambda wide, words: rep.peak_hour(
+        rep.hourly_orders_dense(rep.hourly_orders(wide)))),
+    "category_cross": (("category_path", "price", "quantity"),
+                       lambda wide, words: rep.category_cross(wide, 10)),
+    "tag_term_weights": (("tags_prod",), _tag_terms),
+}
+
+
+def write_reports(wide: DataFrame, dictionary_dir: str, folder: str) -> DataFrame:
+    """Write every report whose columns ``wide`` has; returns (report, rows, path)."""
+    spark, rows = wide.sparkSession, []
+    for name, (needs, make) in REPORTS.items():
+        if set(needs) <= set(wide.columns):
+            path = write_layer(make(wide, dictionary_dir), f"{folder}/{name}")
+            rows.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(rows, "report string, rows bigint, path string")
 
 
 def report_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write every report table of the wide order table; returns (report, rows, path)."""
     apply_job_settings(spark)
     wide = features.feature_job(spark, data_dir, root=root)
-    items = tg.distinct_items(wide.where(F.col("tags_prod").isNotNull())
-                              .select(F.col("tags_prod").alias("tags")).distinct())
-    tables = report_tables(wide, segmented_items(spark, data_dir, items))
-    rows = []
-    for name, df in tables.items():
-        path = layer_path(spark, "reports", name, root=root, data_dir=data_dir)
-        write_layer(df, path)
-        rows.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(rows, "report string, rows bigint, path string")
+    return write_reports(wide, data_dir, layer_path(spark, "reports", root=root, data_dir=data_dir))
 
 
 def _run_stage(name: str, fn) -> tuple:
