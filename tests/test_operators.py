@@ -223,6 +223,28 @@ def test_top_neighbors_does_not_pair_all_buyers_of_a_best_seller(spark, monkeypa
     assert sum(pairs.count() for pairs in made) < 1500 * 40
 
 
+def test_pairs_of_neighbours_grow_with_buyers_when_all_similarities_tie(spark, monkeypatch):
+    # Everyone buys the best seller and one product of their own: any two are as similar.
+    made, pairs = [], rc._vector_pairs
+
+    def counted(entries, others):
+        found = pairs(entries, others)
+        made.append(found.count())
+        return found
+
+    monkeypatch.setattr(rc, "_vector_pairs", counted)
+    totals = []
+    for buyers in (300, 600):
+        made.clear()
+        w = spark.range(1, buyers + 1).selectExpr(
+            "id as user_id", "explode(array(0, id)) as product_id", "1D as weight")
+        got = {(r.user_id, r.neighbor_rank): r.neighbor_id for r in rc.top_neighbors(w, k=5).collect()}
+        assert got == {(user, rank + 1): other for user in range(1, buyers + 1)
+                       for rank, other in enumerate([n for n in range(1, 8) if n != user][:5])}
+        totals.append(sum(made))
+    assert totals[1] <= 2.1 * totals[0] and totals[0] <= 20 * 300
+
+
 def test_kmeans_laws(spark):
     import random
     rnd = random.Random(3)
