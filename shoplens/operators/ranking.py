@@ -7,12 +7,13 @@ here avoid both:
 * :func:`top_k` keeps the k best rows with a bounded top-k (no full sort).
 * :func:`global_rank` numbers every row of a large table through a
   range-partitioned sort plus per-partition offsets.
-* :func:`exact_quantiles` finds interpolated quantiles exactly by narrowing a
-  bounded-memory sketch to a small bracket of distinct values.
+* :func:`exact_quantiles` finds interpolated quantiles exactly by narrowing the range
+  of values with bounded-memory sketches until few values are left.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,70 +76,85 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                   .drop("_rank_tag", "_rank_part", "_rank_pos", "_rank_offset"))
 
 
+# A sketch tells the values at this many equal steps of rank, each to a twentieth of a step.
+SKETCH_STEPS = 1_000
+SKETCH_ACCURACY = 20 * SKETCH_STEPS
+
+
+def _sketch(value: Column) -> Column:
+    steps = [at / SKETCH_STEPS for at in range(SKETCH_STEPS + 1)]
+    return F.percentile_approx(value, steps, SKETCH_ACCURACY)
+
+
+def _bracket(edges: Sequence[float], place: int, count: int, low: float | None,
+             high: float | None) -> tuple[float | None, float | None, int]:
+    """Bounds of the value at ``place`` among ``count`` sketched ones, and how many lie between."""
+    step = place / count * SKETCH_STEPS
+    below, above = int(step) - 1, int(step) + 3
+    between = (above - below + 1) * count // SKETCH_STEPS + 1
+    return (edges[below] if below >= 0 else low,
+            edges[above] if above <= SKETCH_STEPS else high, between)
+
+
+def _look_inside(values: DataFrame, brackets: DataFrame) -> DataFrame:
+    """Per bracket (_g, place, low, high, is_small): how many values lie below it, on its lower
+    bound and inside, and those inside: all of them, sorted, if it is small, else a sketch."""
+    value = F.col("_v")
+    inside = (F.col("low").isNull() | (value > F.col("low"))) & (
+        F.col("high").isNull() | (value < F.col("high")))
+    return (values.join(F.broadcast(brackets), "_g")
+            .where(F.col("high").isNull() | (value < F.col("high"))).groupBy("_g", "place")
+            .agg(F.count_if(value < F.col("low")).alias("below"),
+                 F.count_if(value == F.col("low")).alias("at_low"), F.count_if(inside).alias("inside"),
+                 F.sort_array(F.collect_list(F.when(inside & F.col("is_small"), value))).alias("held"),
+                 _sketch(F.when(inside & ~F.col("is_small"), value)).alias("edges")))
+
+
 def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
-                    probs: Sequence[float], accuracy: int = 20000) -> DataFrame:
+                    probs: Sequence[float], held: int = 10_000) -> DataFrame:
     """Interpolated quantiles per group, exact, in bounded memory per task.
 
     For n values the quantile q sits between the order statistics at ranks
-    floor(q(n-1)) and ceil(q(n-1)) (0-based), interpolated linearly. A
-    ``percentile_approx`` sketch (rank error at most n/accuracy) brackets both
-    ranks; only the values inside the bracket are counted per distinct value,
-    and a running count over those few distinct values locates the exact ones.
-    Returns (group, q, quantile); nulls are ignored, an empty group gives null.
+    floor(q(n-1)) and ceil(q(n-1)) (0-based), interpolated linearly. A sketch of the values
+    brackets each of the two; the values inside the bracket are sketched again, and so on,
+    until at most ``held`` lie inside and are looked at one by one. Each pass leaves less than
+    a hundredth of the values, so five passes do for 10^12. Groups and probabilities must be
+    few, as they travel through the driver. Returns (group, q, quantile); nulls are ignored,
+    a group without values gives null.
     """
-    vals = long_df.select(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v")) \
-                  .where(F.col("_v").isNotNull())
-    margin = 4.0 / accuracy
-    qs = [float(q) for q in probs]
-    edges = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-margin, margin)})
-    sketch = vals.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", edges, accuracy).alias("_edges"))
-    # In groups under ``accuracy`` values the margin may be narrower than two
-    # ranks, so such groups take their whole range (fewer than ``accuracy`` values).
-    small = F.col("_n") * F.lit(margin) < 4
-    rows = []
-    for q in qs:
-        lo_i = edges.index(min(1.0, max(0.0, q - margin)))
-        hi_i = edges.index(min(1.0, max(0.0, q + margin)))
-        rows.append(sketch.select(
-            "_g", "_n", F.lit(q).alias("_q"),
-            F.when((F.lit(q - margin) <= 0) | small, F.col("_min"))
-             .otherwise(F.col("_edges")[lo_i]).alias("_lo"),
-            F.when((F.lit(q + margin) >= 1) | small, F.col("_max"))
-             .otherwise(F.col("_edges")[hi_i]).alias("_hi")))
-    brackets = rows[0]
-    for r in rows[1:]:
-        brackets = brackets.unionByName(r)
-    brackets = brackets.withColumns({
-        "_h": F.col("_q") * (F.col("_n") - 1),
-    }).withColumns({
-        "_r0": F.floor("_h").cast("bigint"),
-        "_r1": F.ceil("_h").cast("bigint"),
-    })
-    # Brackets are few (groups x probs): broadcasting them is bounded by the caller's shape.
-    b = F.broadcast(brackets.select("_g", "_q", "_lo", "_hi"))
-    # One pass: values below the bracket are counted in a null-value group,
-    # values inside per distinct value, values above are dropped.
-    counted = (vals.join(b, "_g").where(F.col("_v") <= F.col("_hi"))
-               .groupBy("_g", "_q", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v"))
-               .agg(F.count(F.lit(1)).alias("_c")))
-    below = counted.where(F.col("_v").isNull()).select("_g", "_q", F.col("_c").alias("_below"))
-    inside = counted.where(F.col("_v").isNotNull())
-    w = Window.partitionBy("_g", "_q").orderBy("_v")
-    located = (inside.join(brackets.select("_g", "_q", "_r0", "_r1", "_h"), ["_g", "_q"])
-                     .join(below, ["_g", "_q"], "left")
-                     .withColumn("_start", F.coalesce("_below", F.lit(0))
-                                 + F.sum("_c").over(w) - F.col("_c"))
-                     .withColumn("_end", F.col("_start") + F.col("_c") - 1))
-    v0 = F.min(F.when((F.col("_start") <= F.col("_r0")) & (F.col("_r0") <= F.col("_end")), F.col("_v")))
-    v1 = F.min(F.when((F.col("_start") <= F.col("_r1")) & (F.col("_r1") <= F.col("_end")), F.col("_v")))
-    picked = located.groupBy("_g", "_q").agg(v0.alias("_v0"), v1.alias("_v1"),
-                                             F.first("_h").alias("_h"))
-    result = picked.select(
-        F.col("_g").alias(group_col), F.col("_q").alias("q"),
-        (F.col("_v0") + (F.col("_v1") - F.col("_v0")) * (F.col("_h") - F.floor("_h")))
-        .alias("quantile"))
-    groups = brackets.select(F.col("_g").alias(group_col), F.col("_q").alias("q"))
-    return groups.join(result, [group_col, "q"], "left")
+    spark = long_df.sparkSession
+    groups = long_df.select(F.col(group_col).alias("_g")).schema[0].dataType.simpleString()
+    values = long_df.select(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v"))
+    sizes = values.groupBy("_g").agg(F.count("_v").alias("n"), _sketch(F.col("_v")).alias("edges")).collect()
+    brackets, found = {}, {}
+    for group in sizes:
+        for place in {round_rank(q * (group.n - 1)) for q in probs if group.n
+                      for round_rank in (math.floor, math.ceil)}:
+            brackets[group._g, place] = ((None, None, group.n) if group.n <= held else
+                                         _bracket(group.edges, place, group.n, None, None))
+    while brackets:
+        rows = [(*key, low, high, between <= held) for key, (low, high, between) in brackets.items()]
+        open_brackets, brackets = brackets, {}
+        # A bracket that no row answers for has nothing below its upper bound.
+        found |= {key: high for key, (_, high, _) in open_brackets.items()}
+        for row in _look_inside(values.where(F.col("_v").isNotNull()), spark.createDataFrame(
+                rows, f"_g {groups}, place bigint, low double, high double, is_small boolean")).collect():
+            key, place = (row._g, row.place), row.place - row.below - row.at_low
+            low, high, between = open_brackets[key]
+            if place < 0:
+                found[key] = low
+            elif place < row.inside and between <= held:
+                found[key] = row.held[place]
+            elif place < row.inside:
+                brackets[key] = _bracket(row.edges, place, row.inside, low, high)
+
+    def quantile(group, n: int, q: float) -> float | None:
+        rank = q * (n - 1)
+        if not n:
+            return None
+        lower, upper = found[group, math.floor(rank)], found[group, math.ceil(rank)]
+        return lower + (upper - lower) * (rank - math.floor(rank))
+
+    return spark.createDataFrame([(group._g, float(q), quantile(group._g, group.n, q))
+                                  for group in sizes for q in probs],
+                                 f"`{group_col}` {groups}, q double, quantile double")

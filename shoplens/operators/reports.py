@@ -177,7 +177,7 @@ def describe_numeric(wide: DataFrame, columns: Sequence[str] | None = None,
         F.max("value").alias("max"))
     probs = [0.25, 0.5, 0.75]
     if exact:
-        q = exact_quantiles(long, "column_name", "value", probs, accuracy)
+        q = exact_quantiles(long, "column_name", "value", probs)
         quart = q.groupBy("column_name").pivot("q", probs).agg(F.first("quantile"))
         quart = quart.select("column_name", *[F.col(f"`{p}`").alias(n) for p, n in
                                               zip([str(p) for p in probs], ["p25", "p50", "p75"])])

@@ -323,6 +323,31 @@ def test_exact_quantiles_large_group_uses_sketch_bracket(spark):
         assert math.isclose(q[p], float(np.quantile(arr, p)))
 
 
+def test_quantiles_hold_a_fixed_number_of_values_at_any_size(spark, monkeypatch):
+    import numpy as np
+    from shoplens.operators import ranking
+    most, look = [], ranking._look_inside
+
+    def watched(*args):
+        seen = look(*args).checkpoint()
+        most.append(max(len(row.held) for row in seen.collect()))
+        return seen
+
+    monkeypatch.setattr(ranking, "_look_inside", watched)
+    # Two thirds of the values are one number; the others spread over many magnitudes.
+    for size in (20_000, 600_000):
+        df = spark.range(size).selectExpr(
+            "'x' as g", "if(id % 3 = 0, exp(id % 20011 / 700D), if(id = 1, null, 17D)) as v")
+        values = np.array([row.v for row in df.collect() if row.v is not None])
+        probs = [0.0, 0.02, 0.2, 0.5, 0.83, 0.95, 1.0]
+        got = {row.q: row.quantile for row in exact_quantiles(df, "g", "v", probs, 100).collect()}
+        for q in probs:
+            assert math.isclose(got[q], float(np.quantile(values, q)), rel_tol=1e-12), q
+    assert max(most) <= 100 and len(most) >= 3
+    none = spark.createDataFrame([("y", None)], "g string, v double")
+    assert [tuple(row) for row in exact_quantiles(none, "g", "v", [0.5]).collect()] == [("y", 0.5, None)]
+
+
 def test_global_rank_matches_sort(spark):
     df = spark.range(5000).select(((F.col("id") * 37) % 101).alias("score"), "id").repartition(5)
     ranked = global_rank(df, [F.col("score").desc(), F.col("id").asc()], num_partitions=4)
