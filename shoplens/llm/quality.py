@@ -15,8 +15,10 @@ from shoplens.session import checkpoint_dir
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A host is turned away when at least this share of its documents is expected to fail.
-HOST_FAILURE_LIMIT = 0.9
+# A host is turned away when the odds that a document of it fails are, almost surely, at
+# least so many times those of all hosts: its expected rate less three standard deviations.
+HOST_ODDS = 2
+HOST_DEVIATIONS = 3
 HOST_SALTS = 32
 
 _WHITE = " \t\n\x0b\f\r"
@@ -95,12 +97,12 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def host_verdicts(measured: DataFrame) -> DataFrame:
-    """Per ``source``: documents, failures and the failure rate shrunk towards the others'.
+    """Per ``source``: documents, failures, the rate shrunk towards the others', and a verdict.
 
     The prior is the beta distribution whose mean and spread match the hosts' raw
-    rates, so a host with few documents keeps near the overall rate and only
-    consistent failure over many documents turns a host away. A null source is no
-    host and gets no verdict.
+    rates, so a host with few documents keeps near the overall rate, and only failures
+    over many documents turn a host away (``host_fails``, see :data:`HOST_ODDS`). A null
+    source is no host and gets no verdict.
     """
     hosts = (measured.where(F.col("source").isNotNull()).groupBy("source")
              .agg(F.count("*").alias("host_docs"),
@@ -114,15 +116,21 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
     strength = F.greatest(F.lit(1.0), F.least(F.lit(1000.0), F.when(
         spread > 0, mean * (1 - mean) / spread - 1).otherwise(1000.0)))
     shrunk = (F.col("host_failures") + strength * mean) / (F.col("host_docs") + strength)
+    expected = F.col("host_failure_rate")
+    deviation = F.sqrt(expected * (1 - expected) / (F.col("host_docs") + strength + 1))
+    surely = expected - HOST_DEVIATIONS * deviation
+    worse = (surely > 0) & (surely * (1 - mean) >= HOST_ODDS * mean * (1 - surely))
     return (hosts.crossJoin(F.broadcast(overall))  # one row
-            .select("source", "host_docs", "host_failures", shrunk.alias("host_failure_rate")))
+            .withColumn("host_failure_rate", shrunk)
+            .select("source", "host_docs", "host_failures", "host_failure_rate",
+                    worse.alias("host_fails")))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Quality counts of every document and whether to keep it.
 
-    A document goes if it fails the base rules itself or if its host is expected to
-    fail them nearly always (:data:`HOST_FAILURE_LIMIT`). One row per input row,
+    A document goes if it fails the base rules itself or if its host fails them clearly
+    more often than hosts do (:func:`host_verdicts`). One row per input row,
     repeated rows included; a null text fails as too short. Columns other than
     ``doc_id``, ``text`` and ``source`` are ignored.
     """
@@ -132,7 +140,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     spread = F.explode(F.sequence(F.lit(0), F.lit(HOST_SALTS - 1)))
     hosts = host_verdicts(measured).withColumn("salt", spread)
     salted = measured.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(HOST_SALTS)).cast("int"))
-    host_fails = F.coalesce(F.col("host_failure_rate") >= HOST_FAILURE_LIMIT, F.lit(False))
+    host_fails = F.coalesce("host_fails", F.lit(False))
     return salted.join(hosts, ["source", "salt"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & ~host_fails).alias("kept"), "host_failure_rate")

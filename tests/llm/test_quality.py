@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from shoplens.llm.quality import HOST_FAILURE_LIMIT, judge_documents
+from shoplens.llm.quality import judge_documents
 
 
 def counted(text: str | None) -> tuple:
@@ -48,11 +48,23 @@ def test_host_is_turned_away_only_on_much_evidence(spark):
     rows += [(3000, "short", "new"), (4000, good, None)]
     judged = {row.doc_id: row for row in judge_documents(
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert judged[1000].host_failure_rate >= HOST_FAILURE_LIMIT and not judged[1000].kept
-    assert judged[3000].host_failure_rate < HOST_FAILURE_LIMIT
+    assert judged[1000].host_failure_rate >= 0.9 and not judged[1000].kept
+    assert judged[3000].host_failure_rate < 0.9
     assert judged[4000].kept and judged[4000].host_failure_rate is None
     assert all(judged[2000 + at].kept for at in range(400))
 
 
+def test_documents_of_a_clearly_worse_host_go_though_they_pass(spark):
+    good = " ".join(f"word{at}" for at in range(60))
+    # Of 20 hosts with 100 documents, one fails two fifths and the others about a tenth.
+    rows = [(host * 1000 + at, "short" if at < (40 if host == 7 else 8 + host % 5) else good, f"h{host}")
+            for host in range(20) for at in range(100)]
+    rows += [(50_000 + at, "short" if at < 2 else good, "few") for at in range(5)]
+    judged = {row.doc_id: row.kept for row in judge_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {doc_id for doc_id, text, host in rows if text == good and not judged[doc_id]} == {
+        7000 + at for at in range(40, 100)}
+
+
 def test_no_documents(no_docs):
     assert judge_documents(no_docs).collect() == []
