@@ -28,41 +28,44 @@ def plain_words(text: Column) -> Column:
                     lambda word: word != "")
 
 
-def _windows(words: Column, combine) -> Column:
-    """``combine`` applied to every run of :data:`SHINGLE_WORDS` words."""
-    starts = F.when(F.size(words) >= SHINGLE_WORDS,
-                    F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
+def _windows(words: Column, combine, length: int = SHINGLE_WORDS) -> Column:
+    """``combine`` applied to every run of ``length`` words."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)
                     ).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda at: combine(*(words[at + k] for k in range(SHINGLE_WORDS))))
+    return F.transform(starts, lambda at: combine(*(words[at + k] for k in range(length))))
 
 
 def _shingle(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
-def sketch_items(benchmark: DataFrame) -> DataFrame:
+def sketch_items(benchmark: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """Per item: its distinct shingles, how many of them a document needs, and the sketch.
 
-    Items with fewer than five words have no shingle and are left out.
+    Holds the items whose shingles have ``length`` words. That is five, but an item of
+    fewer words is one shingle of its own. Items without a word are left out.
     """
+    n_words = F.size(plain_words(F.col("text")))
+    benchmark = benchmark.where(
+        n_words >= length if length == SHINGLE_WORDS else n_words == length)
     shingles = F.array_distinct(bound(plain_words(F.col("text")),
-                                      lambda words: _windows(words, _shingle)))
+                                      lambda words: _windows(words, _shingle, length)))
     needed = F.ceil(F.size("shingles") * F.lit(MIN_CONTAINMENT)).cast("int")
     hashes = F.sort_array(bound(plain_words(F.col("text")),
-                                lambda words: F.array_distinct(_windows(words, F.xxhash64))))
+                                lambda words: F.array_distinct(_windows(words, F.xxhash64, length))))
     return (benchmark.select("item_id", shingles.alias("shingles"), hashes.alias("hashes"))
             .where(F.size("shingles") > 0).distinct()
             .select("item_id", "shingles", needed.alias("needed"),
                     F.slice("hashes", 1, F.size("shingles") - needed + 1).alias("sketch")))
 
 
-def _leaks(text: Column, items: Column, sketches: Column) -> Column:
+def _leaks(text: Column, items: Column, sketches: Column, length: int) -> Column:
     """The items held by one text; its shingles are built only if a sketch is touched."""
     kind = "array<struct<item_id:bigint,containment:double>>"
 
     def compare(words: Column, touched: Column) -> Column:
         candidates = F.filter(items, lambda item: F.arrays_overlap(item["sketch"], touched))
-        return bound(_windows(words, _shingle), lambda shingles: F.transform(
+        return bound(_windows(words, _shingle, length), lambda shingles: F.transform(
             F.filter(
                 F.transform(candidates, lambda item: F.struct(
                     item["item_id"].alias("item_id"), item["needed"].alias("needed"),
@@ -73,7 +76,7 @@ def _leaks(text: Column, items: Column, sketches: Column) -> Column:
                                   (item["found"] / item["of"]).alias("containment"))))
 
     return bound(plain_words(text), lambda words: bound(
-        F.array_intersect(_windows(words, F.xxhash64), sketches),
+        F.array_intersect(_windows(words, F.xxhash64, length), sketches),
         lambda touched: F.when(F.size(touched) > 0, compare(words, touched).cast(kind))
         .otherwise(F.array().cast(kind))))
 
@@ -86,19 +89,21 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     counts once. Each block of :data:`ITEMS_PER_BLOCK` items is sent to the tasks
     on its own and compared with every text.
     """
-    items = sketch_items(benchmark)
-    blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
     found = docs.select(F.struct("*").alias("document"), F.col("text").alias("text"),
                         F.array().cast("array<struct<item_id:bigint,containment:double>>")
                         .alias("leaks"))
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(blocks)) == block)
-        query = chosen.agg(  # one row
-            F.collect_list(F.struct("item_id", "shingles", "needed", "sketch")).alias("items"),
-            F.array_distinct(F.flatten(F.collect_list("sketch"))).alias("sketches"))
-        found = found.crossJoin(F.broadcast(query)).select(
-            "document", "text", F.concat("leaks", _leaks(
-                F.col("text"), F.col("items"), F.col("sketches"))).alias("leaks"))
+    lengths = F.least(F.size(plain_words(F.col("text"))), F.lit(SHINGLE_WORDS)).alias("length")
+    counts = benchmark.groupBy(lengths).count().where("length > 0").orderBy("length").collect()
+    for length, count in counts:  # five rows at most
+        items, blocks = sketch_items(benchmark, length), -(-count // ITEMS_PER_BLOCK)
+        for block in range(blocks):
+            chosen = items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(blocks)) == block)
+            query = chosen.agg(  # one row
+                F.collect_list(F.struct("item_id", "shingles", "needed", "sketch")).alias("items"),
+                F.array_distinct(F.flatten(F.collect_list("sketch"))).alias("sketches"))
+            found = found.crossJoin(F.broadcast(query)).select(
+                "document", "text", F.concat("leaks", _leaks(
+                    F.col("text"), F.col("items"), F.col("sketches"), length)).alias("leaks"))
     return found.select("document", "leaks")
 
 

@@ -48,6 +48,17 @@ def test_short_item_inside_long_document_with_small_changes(spark, odd_docs):
     assert found(odd_docs, items) == []
 
 
+def test_items_of_fewer_words_than_a_shingle(spark):
+    texts = ["What is the answer? Forty-two, of course, said the machine at last.", "forty two", "two forty",
+             "forty", "", None, "the answer is forty two of course said she"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Forty-two!"), (2, "said the machine"), (3, "answer"), (4, "?"),
+                                   (5, "forty two of course"), (6, "forty two of course said")],
+                                  "item_id long, text string")
+    assert sorted(found(docs, items)) == [(0, 1, 1.0), (0, 2, 1.0), (0, 3, 1.0), (0, 5, 1.0), (0, 6, 1.0),
+                                          (1, 1, 1.0), (6, 1, 1.0), (6, 3, 1.0), (6, 5, 1.0), (6, 6, 1.0)]
+
+
 def test_rows_keep_all_columns(odd_docs, spark):
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     kept = contamination.find_items(odd_docs, items).select("document.*")
