@@ -2,12 +2,13 @@
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame; all but the last
 keep the columns of ``documents``. Between stages the rows are written as Parquet
-below the session's shared storage folder, so a failure never repeats earlier work.
+below the session's shared storage folder, where a later run can take them up.
 Columns beyond those of ``documents`` are passed through.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from shoplens.llm import contamination, language, pii, simhash, tokenizer
 from shoplens.llm.batches import limit_text_batches
 from shoplens.llm.jobs import read
 from shoplens.session import storage_root
+from shoplens.sources.layers import is_written
+
+log = logging.getLogger(__name__)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -74,11 +78,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` of a data folder; returns the token table."""
-    folder = f"{storage_root(spark)}/corpus-{uuid.uuid4().hex[:12]}"
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` of a data folder; returns the token table.
+
+    Each stage is written below ``folder``, by default a new one. Given the folder of a
+    run that stopped, over the same documents, it goes on after the last stage written.
+    """
+    folder = folder or f"{storage_root(spark)}/corpus-{uuid.uuid4().hex[:12]}"
+    log.info("corpus stages are written to %s", folder)
     docs = read(spark, data_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        if not is_written(spark, path):
+            stage(spark, docs, data_dir).write.mode("overwrite").parquet(path)
+        docs = spark.read.parquet(path)
     return docs

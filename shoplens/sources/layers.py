@@ -35,6 +35,12 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended well."""
+    fs, marker = _file_system(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def mark_complete(spark: SparkSession, store: str, version: str) -> None:
     """Record that all tables of ``store/version`` are written."""
     fs, path = _file_system(spark, f"{store}/_complete/{version}")

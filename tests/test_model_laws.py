@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,14 @@ def test_segment_top_products(spark, sf001, segments):
         mine = sorted((r for r in got if r.user_segment == name), key=lambda r: r["rank"])
         assert [r.product_id for r in mine] == [int(x) for x in c["product_id"]]
         assert [(r.orders, r.buyers) for r in mine] == list(zip(c["orders"], c["buyers"]))
+
+
+def test_cluster_numbers_do_not_depend_on_how_points_are_dealt(spark):
+    rnd = random.Random(4)
+    points = [(at, at % 4 * 5 + rnd.random(), at % 4 // 2 * 9 + rnd.random()) for at in range(400)]
+    seen = set()
+    for parts in (1, 3, 7):
+        df = spark.createDataFrame(points, "user_id long, x double, y double").repartition(parts)
+        clusters = rfm.kmeans_clusters(df, ["x", "y"], k=4, starts=4).collect()
+        seen.add(tuple(row.cluster for row in sorted(clusters)))
+    assert seen == {tuple(at % 4 for at in range(400))}
