@@ -175,20 +175,37 @@ def looks_disguised(text: str) -> bool:
                 or not _TELLING_WORDS.isdisjoint(_TOKEN.findall(text.lower())))
 
 
+def _outside(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> str:
+    """What a range holds outside the sorted, disjoint ranges ``taken``."""
+    parts = []
+    at = bisect_right(taken, start, key=lambda span: span[1])
+    while at < len(taken) and taken[at][0] < end:
+        parts.append(text[start:taken[at][0]])
+        start = taken[at][1]
+        at += 1
+    return " ".join([*parts, text[start:end]])
+
+
 def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only in the normalised text and touch none of ``plain``."""
+    """Identifiers that show only in the normalised text, or go on there beyond a plain one.
+
+    One spelled digit beside a plain number, as in "+49 30 123456 two times", is prose.
+    """
     if not looks_disguised(text):
         return []
+    taken: list[tuple[int, int]] = []
+    for start, end in sorted((span.start, span.end) for span in plain):
+        if taken and start < taken[-1][1]:
+            taken[-1] = taken[-1][0], max(end, taken[-1][1])
+        else:
+            taken.append((start, end))
     rewritten = undo_disguises(text)
-    taken = sorted((span.start, span.end) for span in plain)
-    ends: list[int] = []
-    for _, end in taken:
-        ends.append(max(end, ends[-1] if ends else 0))
     found = []
     for span in identifiers(rewritten.text):
         start, end = rewritten.source_span(span.start, span.end)
-        before = bisect_right(taken, (end - 1, len(text))) - 1
-        if before < 0 or ends[before] <= start:
+        added = _outside(text, start, end, taken)
+        words = _TOKEN.findall(added.lower())
+        if len(added) == end - start or len(words) > 1 or words and words[0] not in _DIGIT_WORDS:
             found.append(Span(span.kind, start, end))
     return found
 
