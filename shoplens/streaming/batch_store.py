@@ -51,9 +51,10 @@ class BatchStore:
 
     def read(self, name: str, schema: str) -> DataFrame:
         """Rows of all committed batches of a table, with their ``batch`` id."""
-        ids = self.committed()
-        paths = [f"{self.root}/{name}/batch={i}" for i in ids
-                 if self._fs().exists(self._path(name, f"batch={i}"))]
+        folder = self._path(name)
+        written = ({status.getPath().getName() for status in self._fs().listStatus(folder)}
+                   if self._fs().exists(folder) else set())
+        paths = [f"{self.root}/{name}/batch={i}" for i in self.committed() if f"batch={i}" in written]
         if not paths:
             return self.spark.createDataFrame([], schema + ", batch int")
         return (self.spark.read.option("basePath", f"{self.root}/{name}")

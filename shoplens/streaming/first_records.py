@@ -26,24 +26,15 @@ def _ddl(df: DataFrame, cols: list[str]) -> str:
 
 
 def merge_first_records(store: BatchStore, batch: DataFrame, batch_id: int,
-                        rule: Callable[[], Column], key: str = "id",
-                        extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
-    """Merge one batch (with position columns) into the store of first records.
-
-    ``extra`` derives further per-batch tables from the newly accepted rows
-    (for example hourly count deltas); they commit together with the state.
-    """
+                        rule: Callable[[], Column], key: str = "id") -> None:
+    """Merge one batch (with position columns) into the store of first records."""
     if store.is_committed(batch_id):
         return
     cols = data_columns(batch)
     first = first_per_key(batch, [key], ORDER_COLS).select(*cols)
     seen = store.read("state", _ddl(batch, cols) + ", _valid boolean").select(key)
     fresh = first.join(seen, key, "left_anti").withColumn("_valid", F.coalesce(rule(), F.lit(False)))
-    # The new rows are written once and reused by the derived tables.
-    tables = {"state": fresh}
-    for name, fn in (extra or {}).items():
-        tables[name] = fn(fresh)
-    store.write(batch_id, tables)
+    store.write(batch_id, {"state": fresh})
 
 
 def clean_state(store: BatchStore, schema_df: DataFrame) -> DataFrame:
@@ -51,9 +42,3 @@ def clean_state(store: BatchStore, schema_df: DataFrame) -> DataFrame:
     cols = data_columns(schema_df)
     return store.read("state", _ddl(schema_df, cols) + ", _valid boolean") \
                 .where(F.col("_valid")).select(*cols)
-
-
-def all_first_records(store: BatchStore, schema_df: DataFrame) -> DataFrame:
-    """Every id's first record, valid or not."""
-    cols = data_columns(schema_df)
-    return store.read("state", _ddl(schema_df, cols) + ", _valid boolean").select(*cols)

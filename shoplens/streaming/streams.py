@@ -9,8 +9,9 @@ stopped at any point and restarted without losing or repeating rows:
 * :func:`browse_stats_stream` keeps per-pair counts in Spark's state store and
   upserts the changed pairs of every micro-batch into a batch store.
 * :func:`first_purchase_stream` and :func:`hourly_orders_stream` keep the
-  first record of each order id across micro-batches (state never expires by
-  event time, as late rows must still be deduplicated).
+  first record of each order id in Spark's state store, so a micro-batch costs
+  as much as its own rows (state never expires by event time, as late rows must
+  still be deduplicated).
 * :func:`windowed_browse_counts_stream` counts hourly event-time views per
   product, dropping events later than the watermark.
 """
@@ -21,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.cleaning import valid_browse, valid_purchase
-from shoplens.sources.tables import SHOP_SCHEMAS
+from shoplens.sources.tables import ORDER_COLS, SHOP_SCHEMAS, data_columns
 from shoplens.streaming.batch_store import BatchStore, latest_per_key
-from shoplens.streaming.first_records import all_first_records, merge_first_records
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str,
@@ -73,21 +73,35 @@ def browse_stats_stream(spark: SparkSession, source_dir: str, store_dir: str,
                           (F.col("duration_sum") / F.col("browse_count")).alias("avg_duration"))
 
 
-def _purchase_schema_df(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SHOP_SCHEMAS["purchases"])
+def first_arrivals(stream: DataFrame, key: str = "id") -> DataFrame:
+    """The first record of each key, emitted once, in the micro-batch that brings it.
+
+    The time of a micro-batch is kept in the checkpoint, so a repeated one decides alike.
+    A key that was seen in more than one micro-batch has been emitted before.
+    """
+    record = F.struct(*data_columns(stream))
+    timed = stream.select(key, record.alias("record"), F.struct(*ORDER_COLS).alias("position"),
+                          F.current_timestamp().alias("arrived"))
+    firsts = timed.groupBy(key).agg(
+        F.min_by("record", F.struct("arrived", "position")).alias("record"),
+        F.min("arrived").alias("first_seen"), F.max("arrived").alias("last_seen"))
+    return firsts.where("first_seen = last_seen").select("record.*")
+
+
+def _store_first_purchases(spark: SparkSession, source_dir: str, checkpoint: str, write) -> None:
+    _run(first_arrivals(read_stream(spark, source_dir, "purchases")).writeStream
+         .outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write))
 
 
 def first_purchase_stream(spark: SparkSession, source_dir: str, store_dir: str,
                           checkpoint: str) -> DataFrame:
     """Drop re-delivered orders: the first record of each id, across all micro-batches."""
     store = BatchStore(spark, store_dir)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merge_first_records(store, batch, epoch, lambda: F.lit(True))
-
-    _run(read_stream(spark, source_dir, "purchases").writeStream
-         .option("checkpointLocation", checkpoint).foreachBatch(merge))
-    return all_first_records(store, _purchase_schema_df(spark))
+    _store_first_purchases(spark, source_dir, checkpoint,
+                           lambda fresh, epoch: store.write(epoch, {"orders": fresh}))
+    schema = SHOP_SCHEMAS["purchases"]
+    return store.read("orders", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+                      ).select(*schema.names)
 
 
 HOURLY_SCHEMA = "order_hour int, orders bigint"
@@ -98,16 +112,13 @@ def hourly_orders_stream(spark: SparkSession, source_dir: str, store_dir: str,
     """Running clean orders per hour of day; the first record of an id decides."""
     store = BatchStore(spark, store_dir)
 
-    def hourly_delta(fresh: DataFrame) -> DataFrame:
-        return (fresh.where(F.col("_valid") & F.col("created_at").isNotNull())
-                .groupBy(F.hour("created_at").cast("int").alias("order_hour"))
-                .agg(F.count(F.lit(1)).alias("orders")))
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merge_first_records(store, batch, epoch, valid_purchase, extra={"hourly": hourly_delta})
+    def count_new(fresh: DataFrame, epoch: int) -> None:
+        counted = (fresh.where(valid_purchase() & F.col("created_at").isNotNull())
+                   .groupBy(F.hour("created_at").cast("int").alias("order_hour"))
+                   .agg(F.count(F.lit(1)).alias("orders")))
+        store.write(epoch, {"hourly": counted})
 
-    _run(read_stream(spark, source_dir, "purchases").writeStream
-         .option("checkpointLocation", checkpoint).foreachBatch(merge))
+    _store_first_purchases(spark, source_dir, checkpoint, count_new)
     return (store.read("hourly", HOURLY_SCHEMA).groupBy("order_hour")
             .agg(F.sum("orders").cast("bigint").alias("orders")))
 
