@@ -64,15 +64,24 @@ def top_products_per_category(heat: DataFrame, products: DataFrame, n: int = 3)
     return ranked.select("category_path", "rank", "product_id", "heat")
 
 
-def product_heat_revenue(events_wide: DataFrame, n: int = 10,
+def product_heat_revenue(purchases: DataFrame, browses: DataFrame, n: int = 10,
                          weights: dict | None = None) -> DataFrame:
-    """Notebook heat over the order-by-browse table; every matched copy counts."""
+    """Notebook heat at the order-by-browse grain, where an order counts once per matching view.
+
+    Orders and views are added up per buyer and product before they meet, so the rows
+    of that grain are never made. NaN amounts are missing ones.
+    """
     w = weights or REVENUE_HEAT_WEIGHTS
-    agg = (events_wide.where(F.col("product_id").isNotNull())
+    pair = ["user_id", "product_id"]
+    orders = purchases.where(F.col("product_id").isNotNull()).groupBy(*pair).agg(
+        F.count("user_id").alias("views"), F.sum("quantity").alias("units"),
+        F.sum(F.nanvl("total_amount", F.lit(None).cast("double"))).alias("revenue"))
+    copies = F.coalesce("copies", F.lit(1))
+    agg = (orders.join(browses.groupBy(*pair).agg(F.count(F.lit(1)).alias("copies")), pair, "left")
            .groupBy("product_id")
-           .agg(F.count("user_id").alias("views"),
-                F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-                F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue")))
+           .agg(F.sum(F.col("views") * copies).alias("views"),
+                F.coalesce(F.sum(F.col("units") * copies), F.lit(0)).cast("bigint").alias("units"),
+                F.coalesce(F.sum(F.col("revenue") * copies), F.lit(0.0)).alias("revenue")))
     scored = agg.withColumn("heat", F.lit(w["views"]) * F.col("views")
                             + F.lit(w["units"]) * F.col("units")
                             + F.lit(w["revenue"]) * F.col("revenue"))

@@ -11,7 +11,7 @@ from shoplens.operators import forest as fr
 from shoplens.operators import heat as ht
 from shoplens.operators import recommend as rc
 from shoplens.operators import rfm
-from shoplens.plans.base import clean_table, events_wide_table, order_wide_table
+from shoplens.plans.base import clean_table, order_wide_table
 from shoplens.session import apply_job_settings, layer_path
 from shoplens.sources.layers import write_layer
 from shoplens.sources.tables import read_table
@@ -121,7 +121,8 @@ def product_heat_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_heat_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notebook heat: top ten by rows, units and revenue at order-by-browse grain."""
-    return ht.product_heat_revenue(events_wide_table(spark, data_dir, "notebook"), 10)
+    return ht.product_heat_revenue(clean_table(spark, data_dir, "purchases", "notebook"),
+                                   clean_table(spark, data_dir, "browses", "notebook"), 10)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
