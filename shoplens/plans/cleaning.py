@@ -14,7 +14,7 @@ from shoplens.operators.quarantine import removed_records
 from shoplens.plans.base import clean_table, raw_table
 from shoplens.session import apply_job_settings, layer_path
 from shoplens.sources import tables as tbl
-from shoplens.sources.layers import mark_complete, write_layer
+from shoplens.sources.layers import files_state, mark_complete, write_layer
 
 
 def clean_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +147,19 @@ def clean_layer_store(spark: SparkSession, data_dir: str, root: str | None = Non
     return layer_path(spark, "clean", root=root, data_dir=data_dir, lasting=True)
 
 
+def raw_state(spark: SparkSession, data_dir: str) -> str | None:
+    """The state of the raw tables' files; None if a table is gone."""
+    return files_state(spark, [tbl.table_path(data_dir, name) for name in tbl.SHOP_TABLES])
+
+
 def publish_clean_layer(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Write a new version of the clean layer and record it once all tables are there.
 
-    A stopped run leaves no record, so its tables are never mixed with others'.
+    A stopped run leaves no record, so its tables are never mixed with others'. The
+    version's name ends with the state of the raw files from before they were read.
     """
     store = clean_layer_store(spark, data_dir, root)
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{raw_state(spark, data_dir)}"
     write_clean_layer(spark, data_dir, f"{store}/{version}")
     mark_complete(spark, store, version)
     return f"{store}/{version}"

@@ -9,6 +9,8 @@ restores declared types and cuts the lineage of everything computed before it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources.tables import ORDER_COLS
@@ -47,13 +49,36 @@ def mark_complete(spark: SparkSession, store: str, version: str) -> None:
     fs.create(path, True).close()
 
 
-def latest_complete(spark: SparkSession, store: str) -> str | None:
-    """The folder of the newest complete version of a layer, if there is one."""
+def latest_complete(spark: SparkSession, store: str, state: str | None = None) -> str | None:
+    """The folder of the newest complete version of a layer, if there is one.
+
+    With ``state``, only versions made from raw files in that state count.
+    """
     fs, path = _file_system(spark, f"{store}/_complete")
     versions = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    versions = [name for name in versions if state is None or name.endswith(f"-{state}")]
     return f"{store}/{max(versions)}" if versions else None
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> str | None:
+    """A digest of the names, sizes and times of all files below ``paths``; None if one is gone."""
+    listed = []
+    for path in paths:
+        fs, where = _file_system(spark, path)
+        if not fs.exists(where):
+            return None
+        single = fs.getFileStatus(where).isFile()
+        files = iter(fs.listStatus(where)) if single else _all_files(fs, where)
+        listed += [f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files]
+    return hashlib.sha256("\n".join(sorted(listed)).encode()).hexdigest()[:16]
+
+
+def _all_files(fs, folder):
+    files = fs.listFiles(folder, True)
+    while files.hasNext():
+        yield files.next()
+
+
 def _file_system(spark: SparkSession, path: str):
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where

@@ -234,6 +234,20 @@ def test_stopped_run_resumes_from_the_clean_layer(spark, odd, tmp_path):
     assert rows_of(features.resume_feature_job(later, str(data))) == want
 
 
+def test_changed_raw_tables_are_cleaned_again(spark, sf0001, odd, tmp_path):
+    """A clean layer from other raw files is not taken for the present ones."""
+    import shutil
+
+    from shoplens.plans import features
+    data, root = tmp_path / "data", f"file://{tmp_path}/layers"
+    data.mkdir()
+    for folder in (sf0001, odd):
+        for name in ("users", "products", "browses", "purchases"):
+            shutil.copyfile(f"{folder}/{name}.parquet", data / f"{name}.parquet")
+        got = features.resume_feature_job(spark, str(data), root)
+        assert rows_of(got) == rows_of(features.feature_job(spark, folder, f"{root}/other"))
+
+
 def test_lasting_layers_lie_below_the_configured_checkpoint_folder():
     from types import SimpleNamespace
 
