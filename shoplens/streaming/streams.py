@@ -27,11 +27,16 @@ from shoplens.streaming.batch_store import BatchStore, latest_per_key
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str,
-                files_per_batch: int = 1) -> DataFrame:
-    """Stream of a raw table's files with declared types and row positions."""
-    df = (spark.readStream.schema(SHOP_SCHEMAS[table])
-          .option("maxFilesPerTrigger", files_per_batch)
-          .parquet(source_dir))
+                files_per_batch: int | None = None) -> DataFrame:
+    """Stream of a raw table's files with declared types and row positions.
+
+    All waiting files make one micro-batch, in the order of their names. With
+    ``files_per_batch`` they are taken by their times.
+    """
+    reader = spark.readStream.schema(SHOP_SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    df = reader.parquet(source_dir)
     return df.withColumns({"_src_file": F.col("_metadata.file_path"),
                            "_src_row": F.col("_metadata.row_index")})
 
