@@ -111,20 +111,35 @@ def model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
-def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaning, features, reports and models in one session; status and seconds per stage."""
+def full_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Cleaning, features, reports and models in one session; status and seconds per stage.
+
+    The raw tables are cleaned once; the wide table is made from the clean layer, and
+    the reports and the sales forest read it as written. Without a clean layer or wide
+    table the run ends; the later stages do not depend on each other.
+    """
     apply_job_settings(spark)
+    written = {}
+
+    def build_features() -> DataFrame:
+        written["wide"] = features.resume_feature_job(spark, data_dir, root)
+        return written["wide"]
+
+    def report() -> DataFrame:
+        return write_reports(written["wide"], data_dir,
+                             layer_path(spark, "reports", root=root, data_dir=data_dir))
+
     rows = []
-    for name, fn in [("cleaning", lambda: cleaning.cleaning_job(spark, data_dir)),
-                     ("features", lambda: features.feature_job(spark, data_dir))]:
+    for name, fn in [("cleaning", lambda: cleaning.cleaning_job(spark, data_dir, root)),
+                     ("features", build_features)]:
         rows.append(_run_stage(name, fn))
         if rows[-1][1] != "ok":
             return spark.createDataFrame(rows, STATUS_SCHEMA)
-    rows.append(_run_stage("reports", lambda: report_job(spark, data_dir)))
-    for name, fn in [("rfm_segmentation", lambda: models.rfm_segmentation(spark, data_dir)),
-                     ("sales_prediction", lambda: models.sales_prediction(spark, data_dir)),
-                     ("collaborative_recommend",
-                      lambda: models.collaborative_recommend(spark, data_dir))]:
+    for name, fn in [
+            ("reports", report),
+            ("rfm_segmentation", lambda: models.rfm_segmentation(spark, data_dir, root)),
+            ("sales_prediction", lambda: models.sales_prediction(spark, data_dir, written["wide"])),
+            ("collaborative_recommend", lambda: models.collaborative_recommend(spark, data_dir, root))]:
         rows.append(_run_stage(name, fn))
     total = sum(r[2] for r in rows)
     rows.append(("total", "ok" if all(r[1] == "ok" for r in rows) else "failed", total, None, None))

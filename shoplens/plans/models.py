@@ -12,7 +12,7 @@ from shoplens.operators import heat as ht
 from shoplens.operators import recommend as rc
 from shoplens.operators import rfm
 from shoplens.plans.base import clean_table, order_wide_table
-from shoplens.session import apply_job_settings, layer_path
+from shoplens.session import apply_job_settings, checkpoint_dir, layer_path
 from shoplens.sources.layers import write_layer
 from shoplens.sources.tables import read_table
 
@@ -145,7 +145,6 @@ def sample_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checkpointed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shoplens.session import checkpoint_dir
     checkpoint_dir(spark)
     return training_features(spark, data_dir).checkpoint(eager=True)
 
@@ -155,10 +154,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.train_test_split(_checkpointed_features(spark, data_dir))
 
 
+def _fit_and_hold_out(features: DataFrame):
+    return fr.forest_holdout(features, fr.train_test_split(features))
+
+
 def _holdout(spark: SparkSession, data_dir: str):
-    feats = _checkpointed_features(spark, data_dir)
-    split = fr.train_test_split(feats)
-    return fr.forest_holdout(feats, split)
+    return _fit_and_hold_out(_checkpointed_features(spark, data_dir))
 
 
 def forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,13 +186,20 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.feature_importance(model, fr.FOREST_FEATURES, spark)
 
 
-def sales_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+SALES_COLUMNS = ("order_id", "product_id", "quantity", "price", "avg_duration", "order_hour", "age", "gender")
+
+
+def sales_prediction(spark: SparkSession, data_dir: str, wide: DataFrame | None = None) -> DataFrame:
     """Heat top ten, then the forest's metrics and importances, as one report table.
 
-    Rows: section ('heat_top10', 'metric', 'importance'), name, value.
+    Rows: section ('heat_top10', 'metric', 'importance'), name, value. ``wide`` is the
+    order-grain wide table if it has been written already; otherwise it is built once.
     """
-    top = ht.product_heat_top(order_wide_table(spark, data_dir, HEAT_TABLES), 10)
-    preds, model = _holdout(spark, data_dir)
+    checkpoint_dir(spark)
+    if wide is None:
+        wide = order_wide_table(spark, data_dir).select(*SALES_COLUMNS).checkpoint()
+    top = ht.product_heat_top(wide, 10)
+    preds, model = _fit_and_hold_out(fr.training_features(wide).checkpoint())
     metrics = fr.regression_metrics(preds)
     imp = fr.feature_importance(model, fr.FOREST_FEATURES, spark)
     parts = [
@@ -304,7 +312,9 @@ def recommend_for_user(spark: SparkSession, data_dir: str, target_user_id: int |
     recs = (_collaborative(spark, data_dir, int(target_user_id))
             .where(F.col("user_id") == F.lit(target_user_id))
             .select("rank", "product_id", "recommend_score"))
-    if recs.isEmpty():
+    found = recs.collect()  # five rows at most
+    recs = spark.createDataFrame(found, recs.schema)
+    if not found:
         log.warning("user %s is not an active user; no recommendation", target_user_id)
         return recs
     path = layer_path(spark, "model_output", f"recommend_user_{target_user_id}.csv", root=root, data_dir=data_dir)
