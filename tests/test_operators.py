@@ -245,6 +245,21 @@ def test_pairs_of_neighbours_grow_with_buyers_when_all_similarities_tie(spark, m
     assert totals[1] <= 2.1 * totals[0] and totals[0] <= 20 * 300
 
 
+def test_a_buyer_of_the_whole_shop_is_compared_by_the_few_products_of_others(spark, monkeypatch):
+    looked_up, build = [], rc._products_to_compare
+
+    def counted(*args):
+        looked_up.append(build(*args))
+        return looked_up[-1]
+
+    monkeypatch.setattr(rc, "_products_to_compare", counted)
+    rows = [(0, p, 1.0) for p in range(300)] + [(1 + p, p, 1.0) for p in range(300)]
+    w = spark.createDataFrame(rows, "user_id bigint, product_id bigint, weight double")
+    near = {r.user_id: r.neighbor_id for r in rc.top_neighbors(w, k=1).collect()}
+    assert near == {0: 1} | {user: 0 for user in range(1, 301)}
+    assert sum(products.count() for products in looked_up) <= 4 * 300
+
+
 def test_kmeans_laws(spark):
     import random
     rnd = random.Random(3)
