@@ -423,6 +423,21 @@ def test_salted_join_on_pair_key(spark):
     assert got == exp
 
 
+def test_a_pair_with_many_joined_rows_is_cut_into_cells(spark):
+    from shoplens.operators.skew import heavy_pairs, many_to_many_left_join
+    # 20 orders and 300 views of key 1 make 6,000 rows; the others join into few or none.
+    orders = spark.range(100).select("id", F.when(F.col("id") < 20, 1).when(F.col("id") < 90, F.col("id")).alias("k"))
+    views = spark.range(340).select(F.col("id").alias("v"), F.when(F.col("id") < 300, 1).when(
+        F.col("id") < 330, F.col("id") - 270).alias("vk"))
+    (heavy,) = heavy_pairs(orders, views, "k", "vk", cell_rows=100).collect()
+    assert heavy._heavy_key == 1 and heavy._fact_cells * heavy._event_cells >= 60
+    assert 20 * heavy._event_cells + 300 * heavy._fact_cells < 2000
+    plain = orders.join(views, F.col("k") == F.col("vk"), "left")
+    for cell_rows in (2, 100, 10**6):
+        cut = many_to_many_left_join(orders, views, "k", "vk", "id", "v", cell_rows, force=True)
+        assert sorted(map(str, cut.collect())) == sorted(map(str, plain.collect()))
+
+
 @pytest.mark.parametrize("threshold", ["64MB", "-1"])
 def test_wide_tables_do_not_depend_on_the_broadcast_threshold(spark, odd, threshold):
     from shoplens.plans import base
