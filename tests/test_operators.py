@@ -260,6 +260,14 @@ def test_a_buyer_of_the_whole_shop_is_compared_by_the_few_products_of_others(spa
     assert sum(products.count() for products in looked_up) <= 4 * 300
 
 
+def test_forest_rows_of_one_task_are_limited(spark):
+    from shoplens.operators.forest import spread_rows
+    rows = spark.range(10_000).coalesce(1)
+    sizes = spread_rows(rows, 1000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 10_000 and max(r["count"] for r in sizes) <= 1100
+    assert spread_rows(rows, 10_000).rdd.getNumPartitions() == 1
+
+
 def test_kmeans_laws(spark):
     import random
     rnd = random.Random(3)
