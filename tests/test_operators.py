@@ -260,6 +260,28 @@ def test_a_buyer_of_the_whole_shop_is_compared_by_the_few_products_of_others(spa
     assert sum(products.count() for products in looked_up) <= 4 * 300
 
 
+def test_short_vectors_are_compared_where_they_meet(spark, monkeypatch):
+    looked_up, build = [], rc._products_to_compare
+
+    def counted(*args):
+        looked_up.append(build(*args))
+        return looked_up[-1]
+
+    monkeypatch.setattr(rc, "_products_to_compare", counted)
+    rng = random.Random(5)
+    rows = [(u, p, rng.choice([1.0, 2.0, 3.0])) for u in range(200)
+            for p in {0, *rng.sample(range(1, 30), rng.choice([1, 2, 4]))}]
+    w = spark.createDataFrame(rows, "user_id bigint, product_id bigint, weight double")
+    exact = {(r.user_id, r.neighbor_rank, r.neighbor_id)
+             for r in rc.rank_neighbors(rc.pair_similarity(w), 5, 0).collect()}
+    for short in (32, 3):
+        looked_up.clear()
+        monkeypatch.setattr(rc, "SHORT_VECTOR", short)
+        found = [(r.user_id, r.neighbor_rank, r.neighbor_id) for r in rc.top_neighbors(w, k=5).collect()]
+        assert len(found) == len(exact) and set(found) == exact
+        assert (sum(products.count() for products in looked_up) == 0) == (short == 32)
+
+
 def test_forest_rows_of_one_task_are_limited(spark):
     from shoplens.operators.forest import spread_rows
     rows = spark.range(10_000).coalesce(1)
