@@ -79,18 +79,20 @@ def _follow(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterat
 
 
 def _chain_splits(splits: pd.DataFrame) -> pd.DataFrame:
-    """For the splits of one file: does each start inside quotes, and in which record?"""
+    """For the splits of one file: does each start inside quotes, and in which record? Does it
+    hold lines of records longer than a line?"""
     inside, split, line, rows = False, None, None, []
     splits = splits.sort_values("_split")
     header = (splits["first"].iloc[0] or "").removeprefix(BOM).removesuffix("\r")
     names = next(csv.reader([header]), [])
     for one in splits.itertuples(index=False):
-        rows.append((one.key, inside, split, line, names))
+        longer = one.longer_inside if inside else one.longer_outside
+        rows.append((one.key, inside, longer, split, line, names))
         last = one.last_inside if inside else one.last_outside
         inside = one.ends_inside if inside else one.ends_outside
         if last >= 0:
             split, line = one[0], last
-    return pd.DataFrame(rows, columns=["key", "inside", "from_split", "from_line", "names"]).astype(
+    return pd.DataFrame(rows, columns=["key", "inside", "longer", "from_split", "from_line", "names"]).astype(
         {"from_split": "Int64", "from_line": "Int64"})
 
 
@@ -118,18 +120,23 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         "key", F.when(quoted, line.rlike(ENDS_IN_QUOTES)).otherwise(False),
         F.when(quoted, F.concat(F.lit('"'), line).rlike(ENDS_IN_QUOTES)).otherwise(True)))
 
+    def longer_than_line(case: str) -> Column:
+        return (F.col(f"at.start_{case}") != F.col("at.line")) | F.col(f"at.open_{case}")
+
     # One row per split, about a millionth of the data.
     splits = followed.groupBy("_src_file", "_split", "key").agg(
         F.min_by("value", "at.line").alias("first"),
         F.max("at.start_outside").alias("last_outside"), F.max("at.start_inside").alias("last_inside"),
         F.max_by("at.open_outside", "at.line").alias("ends_outside"),
-        F.max_by("at.open_inside", "at.line").alias("ends_inside"))
+        F.max_by("at.open_inside", "at.line").alias("ends_inside"),
+        *(F.bool_or(longer_than_line(case)).alias(f"longer_{case}") for case in ("outside", "inside")))
     chained = splits.groupBy("_src_file").applyInPandas(
         lambda file: _chain_splits(file.drop(columns="_src_file")),
-        "key bigint, inside boolean, from_split bigint, from_line bigint, names array<string>"
+        "key bigint, inside boolean, longer boolean, from_split bigint, from_line bigint, "
+        "names array<string>"
     ).checkpoint()
-    width, names = chained.agg(F.max(F.size("names")), F.array_sort(F.array_distinct(
-        F.flatten(F.collect_set("names"))))).first()
+    width, names, any_longer = chained.agg(F.max(F.size("names")), F.array_sort(F.array_distinct(
+        F.flatten(F.collect_set("names")))), F.bool_or("longer")).first()
     if not names:
         raise MissingTableError(f"no CSV file with a header: {path}")
 
@@ -145,11 +152,13 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
            + F.when(before, F.col("from_line")).otherwise(F.col("start")))
     placed = placed.withColumn("_src_row", row)
     within_line = (F.col("start") == F.col("line")) & ~F.col("open")
-    longer = placed.where(~within_line).groupBy("_src_file", "_src_row").agg(
-        F.first("names").alias("names"),
-        F.array_sort(F.collect_list(F.struct("_split", "line", "value"))).alias("parts"))
-    records = placed.where(within_line).select("_src_file", "_src_row", "names", "value").unionByName(
-        longer.select("_src_file", "_src_row", "names", F.array_join("parts.value", "\n").alias("value")))
+    records = placed.where(within_line).select("_src_file", "_src_row", "names", "value")
+    if any_longer:  # else the files need not be read again for them
+        longer = placed.where(~within_line).groupBy("_src_file", "_src_row").agg(
+            F.first("names").alias("names"),
+            F.array_sort(F.collect_list(F.struct("_split", "line", "value"))).alias("parts"))
+        records = records.unionByName(longer.select(
+            "_src_file", "_src_row", "names", F.array_join("parts.value", "\n").alias("value")))
 
     fields = F.from_csv(F.regexp_replace("value", r"\r\z", ""),
                         ", ".join(f"f{at} string" for at in range(width)), _FIELD_OPTIONS)

@@ -55,6 +55,15 @@ def test_stray_quotes_stay_text(spark, tmp_path, small_splits):
     assert got == {str(at): f'5" pipe {at}' if at % 3 else f'long\n"{at}" tail' for at in range(80)}
 
 
+@pytest.mark.parametrize("name, scans", [("plain", 1), ('"quoted, ""so"""', 1), ('"two\nlines"', 2)])
+def test_text_is_read_again_only_for_records_longer_than_a_line(spark, tmp_path, small_splits, name, scans):
+    (tmp_path / "items.csv").write_text("id,name\n" + "".join(f"{at},{name}\n" for at in range(80)))
+    read = read_csv_text(spark, f"file://{tmp_path}/items.csv")
+    assert read._jdf.queryExecution().executedPlan().toString().count("FileScan text") == scans
+    want = name.removeprefix('"').removesuffix('"').replace('""', '"')
+    assert sorted((int(row.id), row.name) for row in read.collect()) == [(at, want) for at in range(80)]
+
+
 def export(spark, data, folder, files):
     """Write each table as CSV files with columns in another order per file."""
     rnd = random.Random(files)
