@@ -9,6 +9,7 @@ from shoplens.plans.base import clean_table, clean_tables
 from shoplens.plans.models import rfm_segmentation
 from shoplens.session import layer_path
 from shoplens.sources.layers import write_layer
+from shoplens.sources.tables import read_table
 
 
 def repeat_visit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +19,9 @@ def repeat_visit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with what was known when it was placed, to train models without hindsight."""
+    raw = [read_table(spark, data_dir, name, with_position=False) for name in ("purchases", "browses")]
     return history.point_in_time_features(clean_table(spark, data_dir, "purchases"),
-                                          clean_table(spark, data_dir, "browses"))
+                                          clean_table(spark, data_dir, "browses"), history.busy_keys(*raw))
 
 
 def customer_profile_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

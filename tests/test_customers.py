@@ -10,7 +10,7 @@ import pytest
 from conftest import assert_same_rows, pandas_rows, rows_of
 
 from shoplens.operators.customers import repeat_visit_revenue
-from shoplens.operators.history import point_in_time_features
+from shoplens.operators.history import busy_keys, point_in_time_features
 from shoplens.plans import customers
 
 
@@ -76,6 +76,31 @@ def test_features_with_ties_within_and_across_hours(spark):
     assert_same_rows(rows_of(got), sorted(looked_up(orders, views), key=repr))
 
 
+EVENTS = ("id long, user_id long, product_id long, quantity long, total_amount double, duration double, "
+          "created_at timestamp_ntz")
+
+
+def test_each_kind_of_history_takes_one_shuffle(spark):
+    none = spark.createDataFrame([], EVENTS)
+    plan = point_in_time_features(none, none)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_features_do_not_depend_on_which_keys_are_busy(spark):
+    # Orders made up for the test; each is also a view. Some lack a buyer or product.
+    start = pd.Timestamp("2024-03-09 22:50:00")
+    rows = [(n, n % 4 or None, n % 3 or None, 1, 0.5, float(n),
+             (start + pd.Timedelta(minutes=n * 7 % 150)).to_pydatetime())
+            for n in range(200)]
+    events = spark.createDataFrame(rows, EVENTS)
+    full = pd.DataFrame(rows, columns=events.columns).dropna()
+    want = sorted(looked_up(full, full), key=repr)
+    for busy in ({"user_id": [], "product_id": []}, {"user_id": [1, 9], "product_id": [2]}, busy_keys(events)):
+        assert_same_rows(rows_of(point_in_time_features(events.dropna(), events, busy)), want)
+        assert point_in_time_features(events, events, busy).count() == len(want)
+    assert busy_keys(events, events.limit(0)) == {"user_id": [1, 2, 3], "product_id": [1, 2]}
+
+
 def orders_time():
     from pyspark.sql import functions as F
     return F.col("created_at").cast("timestamp_ntz")
