@@ -171,10 +171,9 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _exactly_typed(c: Column, dtype: T.DataType) -> Column:
-    """The value in its declared type; text that is no such value raises an error."""
+    """The trimmed value in its declared type; text that is no such value raises an error."""
     if isinstance(dtype, T.StringType):
         return c
-    c = F.nullif(F.trim(c), F.lit(""))
     return F.coalesce(parse_integer(c), c.cast(dtype)) if isinstance(dtype, T.LongType) else c.cast(dtype)
 
 
@@ -186,8 +185,11 @@ def read_exported_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     text = read_csv_text(spark, path)
     types = {field.name: field.dataType for field in SHOP_SCHEMAS[name].fields}
     check_columns(text.columns, name, path)
-    return text.select(*(_exactly_typed(F.col(column), types[column]).alias(column) for column in types),
-                       *ORDER_COLS)
+    # Trimmed in a step of its own, as a number's text is looked at several times.
+    trimmed = text.withColumns({column: F.nullif(F.trim(column), F.lit("")) for column, dtype in types.items()
+                                if not isinstance(dtype, T.StringType)})
+    return trimmed.select(*(_exactly_typed(F.col(column), types[column]).alias(column) for column in types),
+                          *ORDER_COLS)
 
 
 def import_csv_exports(spark: SparkSession, csv_dir: str, root: str | None = None) -> str:

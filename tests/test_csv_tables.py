@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import os
 import random
 
@@ -11,7 +12,7 @@ from conftest import rows_of
 
 from shoplens.plans import features
 from shoplens.session import layer_path
-from shoplens.sources.csv_tables import read_csv_text
+from shoplens.sources.csv_tables import read_csv_text, read_exported_table
 from shoplens.sources.tables import SHOP_TABLES, MissingTableError, drop_position, read_table
 
 
@@ -64,6 +65,17 @@ def test_text_is_read_again_only_for_records_longer_than_a_line(spark, tmp_path,
     assert sorted((int(row.id), row.name) for row in read.collect()) == [(at, want) for at in range(80)]
 
 
+def test_numbers_and_times_may_carry_spaces(spark, tmp_path):
+    # Made up for the test: each way in which a number, a time or a missing value may be written.
+    (tmp_path / "browses.csv").write_text(
+        "id,user_id,product_id,duration,created_at\n"
+        ' 1 ,+2,3.0, 4.5 , 2024-05-01 10:00:00 \n"5",, ,"",""\n-6, 7.00 ,"8 ",1e3,2024-05-01\n')
+    got = read_exported_table(spark, f"file://{tmp_path}/browses.csv", "browses").orderBy("_src_row")
+    at = dt.datetime(2024, 5, 1, 10)
+    assert [tuple(row)[:5] for row in got.collect()] == [
+        (1, 2, 3, 4.5, at), (5, None, None, None, None), (-6, 7, 8, 1000.0, at.replace(hour=0))]
+
+
 def export(spark, data, folder, files):
     """Write each table as CSV files with columns in another order per file."""
     rnd = random.Random(files)
